@@ -9,6 +9,7 @@ from salesmart.functions import (
     category_source, classify_by_keywords, map_aliases, parse_double, parse_percent, range_end_year, range_start_year,
     repair_dates, parse_quantity, text_key,
 )
+from salesmart.jobs import reference_sql as ref
 from salesmart.jobs.inputs import MartInputs
 from salesmart.operators.dedup import dedup_exact, duplicate_keys
 from salesmart.operators.quality import count_violations, preview, profile_parsing
@@ -204,3 +205,108 @@ def supplier_product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("Sales_Price_USD").alias("max_price"),
         F.count_distinct("Category").alias("categories"),
     )
+
+
+# Reference SQL of the jobs above (DuckDB dialect, over the raw tables as views).
+CLEAN_SALES_LOG_SQL = f"WITH {ref.CLEAN_SALES_CTES} SELECT * FROM clean_sales"
+
+CLEAN_DISCOUNT_LOG_SQL = f"WITH {ref.CLEAN_DISCOUNTS_CTES} SELECT * FROM clean_discounts"
+
+CLEAN_INVENTORY_SQL = f"WITH {ref.CLEAN_INVENTORY_CTES} SELECT * FROM clean_inventory"
+
+DUPLICATE_PRODUCT_IDS_SQL = f"""WITH {ref.CLEAN_INVENTORY_CTES}
+SELECT min(Product_ID) AS Product_ID, count(*) AS dupes
+FROM clean_inventory GROUP BY lower(rtrim(Product_ID, ' ')) HAVING count(*) > 1"""
+
+PRODUCTS_BELOW_COST_SQL = f"""WITH {ref.CLEAN_INVENTORY_CTES}
+SELECT count(*) FILTER (WHERE Sales_Price_USD < Cost_Price_USD) AS Sales_Below_Cost FROM clean_inventory"""
+
+REVIEW_SCORE_MEANS_SQL = f"""WITH {ref.CLEAN_SALES_CTES}
+SELECT min(Customer_Type) AS Customer_Type, avg(_score) AS mean_score, count(_score) AS scored_rows,
+       CASE WHEN _type_key IS NULL OR avg(_score) IS NULL THEN 0
+            ELSE count(*) FILTER (WHERE Review_Score IS NULL) END AS filled_rows
+FROM clean_sales_base GROUP BY _type_key"""
+
+QUARANTINE_UNPARSEABLE_SALES_SQL = f"""WITH {ref.CLEAN_SALES_CTES},
+flagged AS (
+    SELECT s.*, list_filter([
+        CASE WHEN {ref._date('s.Order_Date')} IS NULL THEN 'bad_date' END,
+        CASE WHEN (CASE WHEN lower(rtrim(s.Units_Sold, ' ')) IN ('one', 'two') THEN 1
+                        ELSE {ref._int('s.Units_Sold')} END) IS NULL THEN 'bad_units' END,
+        CASE WHEN coalesce(trim(s.Product_ID, ' '), '') = '' THEN 'no_product' END], lambda x: x IS NOT NULL) AS reasons
+    FROM sales_log s
+)
+SELECT * FROM flagged WHERE len(reasons) > 0"""
+
+REPEATED_SALES_ROWS_SQL = """
+SELECT Order_ID, Product_ID, Order_Date, Customer_Type, Country, Units_Sold, Shipping_Cost_USD,
+       Payment_Method, Customs_Clearance, Invoice_Approved, Return_Status, Agent, Review_Score,
+       count(*) AS copies, count(DISTINCT source_file) AS files,
+       min(ingested_at) AS first_landed, max(ingested_at) AS last_landed
+FROM sales_log
+GROUP BY ALL HAVING count(*) > 1"""
+
+COUNTRY_SPELLING_AUDIT_SQL = """
+SELECT Country AS raw_country,
+       CASE WHEN lower(rtrim(Country, ' ')) IN ('u.s.a.', 'usa', 'united states of america')
+            THEN 'United States' ELSE Country END AS clean_country,
+       count(*) AS rows
+FROM sales_log GROUP BY Country"""
+
+SALES_QUALITY_PROFILE_SQL = f"""WITH {ref.CLEAN_SALES_CTES},
+paired AS (
+    SELECT b.Order_Date AS r1, {ref._date('b.Order_Date')} AS c1,
+           b.Units_Sold AS r2, CASE WHEN lower(rtrim(b.Units_Sold, ' ')) = 'one' THEN 1
+                                    WHEN lower(rtrim(b.Units_Sold, ' ')) = 'two' THEN 2
+                                    ELSE {ref._int('b.Units_Sold')} END AS c2,
+           b.Shipping_Cost_USD AS r3, {ref._num("replace(b.Shipping_Cost_USD, '$', '')", 'DECIMAL(10,2)')} AS c3,
+           b.Review_Score AS r4, CASE WHEN b.Review_Score IS NULL THEN m._mean ELSE b._score END AS c4
+    FROM clean_sales_base b LEFT JOIN clean_sales_means m ON b._type_key = m._type_key
+)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, count(r{i}) AS raw_present, count(c{i}) AS parsed,
+       count(*) FILTER (WHERE r{i} IS NOT NULL AND c{i} IS NULL) AS failed,
+       count(*) FILTER (WHERE r{i} IS NULL AND c{i} IS NOT NULL) AS imputed FROM paired"""
+    for i, name in enumerate(["Order_Date", "Units_Sold", "Shipping_Cost_USD", "Review_Score"], start=1))
+
+CATEGORY_FILL_AUDIT_SQL = f"""
+SELECT CASE WHEN nullif(trim(Category, ' '), '') IS NOT NULL THEN trim(Category, ' ')
+            ELSE {ref._keyword_case('Product_Name')} END AS Category,
+       CASE WHEN nullif(trim(Category, ' '), '') IS NOT NULL THEN 'given'
+            WHEN {ref._keyword_case('Product_Name')} <> 'Uncategorized' THEN 'keyword'
+            ELSE 'default' END AS source,
+       count(*) AS rows
+FROM part_inventory GROUP BY 1, 2"""
+
+YEAR_RANGE_MAPPING_SQL = f"""
+SELECT Year_Compatibility, {ref._start_year('Year_Compatibility')} AS Start_Year,
+       {ref._end_year('Year_Compatibility')} AS End_Year, count(*) AS rows
+FROM part_inventory GROUP BY Year_Compatibility"""
+
+DISCOUNT_PERCENT_AUDIT_SQL = f"""
+SELECT Discount_Percent AS raw_value, {ref._percent('Discount_Percent')} AS parsed, count(*) AS rows
+FROM (SELECT DISTINCT * FROM discount_log) GROUP BY Discount_Percent"""
+
+STOCK_VALUE_BY_CATEGORY_SQL = f"""WITH {ref.CLEAN_INVENTORY_CTES}
+SELECT Category, count(*) AS products, CAST(sum(Stock_Level) AS BIGINT) AS stock_units,
+       CAST(sum(Stock_Level * Cost_Price_USD) AS DECIMAL(38,2)) AS value_at_cost,
+       CAST(sum(Stock_Level * Sales_Price_USD) AS DECIMAL(38,2)) AS value_at_price
+FROM clean_inventory GROUP BY Category"""
+
+_DIM_ORDER = ", ".join(
+    ["Last_Updated DESC NULLS LAST", "Sales_Price_USD DESC NULLS LAST"]
+    + [f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in cleaning.CLEAN_INVENTORY_COLUMNS])
+
+UPSERT_PRODUCT_DIMENSION_SQL = f"""WITH {ref.CLEAN_INVENTORY_CTES}
+SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY lower(rtrim(Product_ID, ' ')) ORDER BY {_DIM_ORDER}) AS _rn
+    FROM clean_inventory WHERE Product_ID IS NOT NULL
+) WHERE _rn = 1"""
+
+SUPPLIER_PRODUCT_SUMMARY_SQL = f"""WITH {ref.CLEAN_INVENTORY_CTES},
+dim AS ({UPSERT_PRODUCT_DIMENSION_SQL.split(ref.CLEAN_INVENTORY_CTES, 1)[1]})
+SELECT Supplier_Code, count(*) AS products,
+       count(*) FILTER (WHERE Sales_Price_USD < Cost_Price_USD) AS below_cost,
+       min(Sales_Price_USD) AS min_price, max(Sales_Price_USD) AS max_price,
+       count(DISTINCT Category) AS categories
+FROM dim GROUP BY Supplier_Code"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.jobs import reference_sql as ref
 from salesmart.jobs.inputs import MartInputs
 from salesmart.operators import kpis
 from salesmart.operators.joins import materialize
@@ -116,3 +117,70 @@ def growth_drivers_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("realized_price") - F.col("realized_price_ly")).alias("price_change"),
         "revenue", "revenue_yoy",
     )
+
+
+def _kpi_sql(periods: list[tuple[str, str]], groups: list[str], prior: str, successor: str) -> str:
+    """Reference SQL of a KPI table: measures per period and group, joined to the prior period.
+
+    ``periods`` pairs output names with their expressions over ``Date``; ``prior`` and
+    ``successor`` are join conditions between candidate ``c`` and aggregate ``p`` rows.
+    """
+    keys = [n for n, _ in periods] + groups
+    key_list = ", ".join(keys)
+    derived = ", ".join(f"{e} AS {n}" for n, e in periods)
+    group_sel = "".join(f", {g}" for g in groups)
+    null_safe = "".join(f" AND a.{g} IS NOT DISTINCT FROM c.{g}" for g in groups)
+    null_safe_p = "".join(f" AND p.{g} IS NOT DISTINCT FROM c.{g}" for g in groups)
+    cur = " AND ".join(f"a.{n} = c.{n}" for n, _ in periods)
+    return f"""WITH {ref.KPI_ROW_CTES},
+agg AS (SELECT {derived}{group_sel}, {ref.KPI_MEASURES} FROM kpi_rows GROUP BY ALL),
+span AS (SELECT max(year(Date)) AS hi FROM fact),
+cand AS (
+    SELECT DISTINCT * FROM (
+        SELECT {key_list} FROM agg
+        UNION ALL
+        SELECT {successor}
+    )
+)
+SELECT {", ".join("c." + k for k in keys)}, {ref.KPI_OUTPUT}
+FROM cand c CROSS JOIN span
+LEFT JOIN agg a ON {cur}{null_safe}
+LEFT JOIN agg p ON {prior}{null_safe_p}
+WHERE {"year(c.Date)" if keys[0] == "Date" else "c.year"} <= span.hi"""
+
+
+_YEAR = [("year", "CAST(year(Date) AS INTEGER)")]
+_MONTH = _YEAR + [("month_number", "CAST(month(Date) AS INTEGER)")]
+_QUARTER = _YEAR + [("quarter", "CAST(quarter(Date) AS INTEGER)")]
+
+
+def _shift_years(keys: list[str]) -> str:
+    return ", ".join("year + 1 AS year" if k == "year" else k for k in keys) + " FROM agg"
+
+
+YEARLY_KPI_REPORT_SQL = _kpi_sql(_YEAR, [], "p.year = c.year - 1", _shift_years(["year"]))
+MONTHLY_KPI_REPORT_SQL = _kpi_sql(_MONTH, [], "p.year = c.year - 1 AND p.month_number = c.month_number",
+                                  _shift_years(["year", "month_number"]))
+QUARTERLY_KPI_REPORT_SQL = _kpi_sql(_QUARTER, [], "p.year = c.year - 1 AND p.quarter = c.quarter",
+                                    _shift_years(["year", "quarter"]))
+KPI_BY_CATEGORY_YEAR_SQL = _kpi_sql(_YEAR, ["Category"], "p.year = c.year - 1", _shift_years(["year", "Category"]))
+KPI_BY_COUNTRY_YEAR_SQL = _kpi_sql(_YEAR, ["Country"], "p.year = c.year - 1", _shift_years(["year", "Country"]))
+KPI_BY_CUSTOMER_TYPE_YEAR_SQL = _kpi_sql(_YEAR, ["Customer_Type"], "p.year = c.year - 1",
+                                         _shift_years(["year", "Customer_Type"]))
+KPI_BY_DISCOUNT_BAND_YEAR_SQL = _kpi_sql(_YEAR, ["Discount_Band"], "p.year = c.year - 1",
+                                         _shift_years(["year", "Discount_Band"]))
+KPI_BY_BRAND_YEAR_SQL = _kpi_sql(_YEAR, ["Brand"], "p.year = c.year - 1", _shift_years(["year", "Brand"]))
+DAILY_REVENUE_YOY_SQL = "SELECT Date, revenue, profit, units, orders, revenue_ly, revenue_yoy, profit_ly, profit_yoy FROM (" + _kpi_sql(
+    [("Date", "Date")], [], "p.Date = CAST(c.Date - INTERVAL 1 YEAR AS DATE)",
+    "Date FROM (SELECT unnest([CAST(Date + INTERVAL 1 YEAR AS DATE), "
+    "CAST(Date + INTERVAL 1 YEAR + INTERVAL 1 DAY AS DATE)]) AS Date, Date AS _from FROM agg) "
+    "WHERE CAST(Date - INTERVAL 1 YEAR AS DATE) = _from") + ")"
+KPI_FOR_SELECTED_YEAR_SQL = f"SELECT * FROM ({YEARLY_KPI_REPORT_SQL}) WHERE year = 2022"
+
+KPI_ROLLUP_TOTALS_SQL = f"""WITH {ref.KPI_ROW_CTES}
+SELECT year, Category, CAST(CASE grouping(year, Category) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       CAST(sum(_rev) AS DECIMAL(38,6)) AS revenue, CAST(sum(_profit) AS DECIMAL(38,6)) AS profit,
+       CAST(sum(Units_Sold) AS BIGINT) AS units,
+       CAST(count(DISTINCT _ok) + max(CASE WHEN _ok IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS orders,
+       {ref.ratio('sum(_rev)', 'count(DISTINCT _ok) + max(CASE WHEN _ok IS NULL THEN 1 ELSE 0 END)')} AS aov
+FROM kpi_rows GROUP BY ROLLUP (year, Category)"""
