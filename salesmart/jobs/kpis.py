@@ -184,3 +184,9 @@ SELECT year, Category, CAST(CASE grouping(year, Category) WHEN 0 THEN 0 WHEN 1 T
        CAST(count(DISTINCT _ok) + max(CASE WHEN _ok IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS orders,
        {ref.ratio('sum(_rev)', 'count(DISTINCT _ok) + max(CASE WHEN _ok IS NULL THEN 1 ELSE 0 END)')} AS aov
 FROM kpi_rows GROUP BY ROLLUP (year, Category)"""
+
+REALIZED_PRICE_BY_CUSTOMER_TYPE_MONTH_SQL = f"""WITH {ref.KPI_ROW_CTES}
+SELECT year, CAST(month(Date) AS INTEGER) AS month_number, Customer_Type,
+       CAST(sum(_rev) AS DECIMAL(38,6)) AS revenue, CAST(sum(_list) AS DECIMAL(38,2)) AS list_revenue,
+       {ref.ratio('sum(_rev)', 'sum(_list)')} AS realized_price
+FROM kpi_rows GROUP BY ALL"""

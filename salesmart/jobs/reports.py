@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import text_key
+from salesmart.jobs import clean
+from salesmart.jobs import reference_sql as ref
 from salesmart.jobs.clean import product_dimension
 from salesmart.jobs.inputs import MartInputs
 from salesmart.operators import kpis
@@ -200,3 +202,138 @@ def review_score_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count("Review_Score").alias("scored"),
         F.avg("Review_Score").alias("mean_review"))
+
+
+# Reference SQL of the jobs above (DuckDB dialect, over the raw tables as views).
+TOP_PRODUCTS_BY_REVENUE_PER_YEAR_SQL = f"""WITH {ref.KPI_ROW_CTES},
+per_product AS (
+    SELECT year, Product_ID, min(Product_Name) AS Product_Name, CAST(sum(_rev) AS DECIMAL(38,6)) AS revenue,
+           CAST(sum(Units_Sold) AS BIGINT) AS units,
+           CAST(count(DISTINCT _ok) + max(CASE WHEN _ok IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS orders
+    FROM kpi_rows WHERE Product_ID IS NOT NULL GROUP BY year, Product_ID
+)
+SELECT year, CAST(rank AS INTEGER) AS rank, Product_ID, Product_Name, revenue, units, orders FROM (
+    SELECT *, row_number() OVER (PARTITION BY year ORDER BY revenue DESC NULLS LAST, Product_ID) AS rank
+    FROM per_product) WHERE rank <= 10"""
+
+CATEGORY_REVENUE_SHARE_BY_YEAR_SQL = f"""WITH {ref.FACT_CTES},
+per_cat AS (SELECT year, Category, CAST(sum(Discount_revenue) AS DECIMAL(38,6)) AS revenue FROM fact GROUP BY ALL),
+per_year AS (SELECT year, CAST(sum(revenue) AS DECIMAL(38,6)) AS year_revenue FROM per_cat GROUP BY year)
+SELECT c.year, c.Category, c.revenue, y.year_revenue, {ref.ratio('c.revenue', 'y.year_revenue')} AS share
+FROM per_cat c JOIN per_year y ON c.year = y.year"""
+
+DISCOUNT_GIVEN_BY_BAND_MONTH_SQL = f"""WITH {ref.FACT_CTES}
+SELECT year, CAST(month(Date) AS INTEGER) AS month_number, Discount_Band, count(*) AS lines,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS list_revenue,
+       CAST(sum(revenue - Discount_revenue) AS DECIMAL(38,6)) AS discount_amount,
+       avg(CAST(Applied_Discount AS DOUBLE)) AS avg_applied
+FROM fact GROUP BY ALL"""
+
+LOSS_MAKING_LINES_BY_PRODUCT_SQL = f"""WITH {ref.KPI_ROW_CTES}
+SELECT year, Product_ID, count(*) AS lines, CAST(sum(Units_Sold) AS BIGINT) AS units,
+       CAST(sum(_contrib * Units_Sold) AS DECIMAL(38,6)) AS loss,
+       CAST(min(_contrib) AS DECIMAL(38,6)) AS worst_contribution
+FROM kpi_rows WHERE _contrib < 0 GROUP BY ALL"""
+
+UNITS_BY_PRODUCT_MONTH_SQL = f"""WITH {ref.FACT_CTES}
+SELECT year, CAST(month(Date) AS INTEGER) AS month_number, Product_ID, count(*) AS lines,
+       CAST(sum(Units_Sold) AS BIGINT) AS units, CAST(sum(Discount_revenue) AS DECIMAL(38,6)) AS revenue
+FROM fact GROUP BY ALL"""
+
+PRODUCT_SALES_SPAN_SQL = f"""WITH {ref.KPI_ROW_CTES}
+SELECT Product_ID, min(Date) AS first_sale, max(Date) AS last_sale,
+       CAST(count(DISTINCT _ok) + max(CASE WHEN _ok IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS orders,
+       CAST(sum(Units_Sold) AS BIGINT) AS units, count(DISTINCT strftime(Date, '%Y-%m')) AS active_months
+FROM kpi_rows WHERE Product_ID IS NOT NULL GROUP BY Product_ID"""
+
+REVENUE_YEAR_TO_DATE_DAILY_SQL = f"""WITH {ref.FACT_CTES},
+daily AS (SELECT Date, CAST(sum(Discount_revenue) AS DECIMAL(38,6)) AS revenue, sum(Units_Sold) AS units
+          FROM fact GROUP BY Date)
+SELECT Date, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY year(Date) ORDER BY Date) AS DECIMAL(38,6)) AS ytd_revenue,
+       CAST(sum(units) OVER (PARTITION BY year(Date) ORDER BY Date) AS BIGINT) AS ytd_units
+FROM daily"""
+
+_DATED_SALES = f"{ref.CLEAN_SALES_CTES}, dated AS (SELECT * FROM clean_sales WHERE Order_Date IS NOT NULL)"
+
+RETURN_RATE_BY_COUNTRY_YEAR_SQL = f"""WITH {_DATED_SALES}
+SELECT CAST(year(Order_Date) AS INTEGER) AS year, Country, count(*) AS lines,
+       count(*) FILTER (WHERE Return_Status = 'Returned') AS returned,
+       {ref.ratio("count(*) FILTER (WHERE Return_Status = 'Returned')", 'count(*)')} AS return_rate
+FROM dated GROUP BY ALL"""
+
+SHIPPING_COST_BY_COUNTRY_MONTH_SQL = f"""WITH {_DATED_SALES}
+SELECT CAST(year(Order_Date) AS INTEGER) AS year, CAST(month(Order_Date) AS INTEGER) AS month_number, Country,
+       count(*) AS lines, count(Shipping_Cost_USD) AS priced_lines,
+       CAST(sum(Shipping_Cost_USD) AS DECIMAL(38,2)) AS shipping_total,
+       {ref.ratio('sum(Shipping_Cost_USD)', 'count(Shipping_Cost_USD)')} AS shipping_avg
+FROM dated GROUP BY ALL"""
+
+AGENT_ACTIVITY_BY_YEAR_SQL = f"""WITH {_DATED_SALES}
+SELECT CAST(year(Order_Date) AS INTEGER) AS year, Agent,
+       CAST(count(DISTINCT lower(rtrim(Order_ID, ' '))) + max(CASE WHEN Order_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS orders,
+       count(*) AS lines, CAST(sum(Units_Sold) AS BIGINT) AS units, avg(Review_Score) AS mean_review
+FROM dated GROUP BY ALL"""
+
+PAYMENT_METHOD_MIX_BY_YEAR_SQL = f"""WITH {_DATED_SALES},
+k AS (SELECT CAST(year(Order_Date) AS INTEGER) AS year, Payment_Method, lower(rtrim(Order_ID, ' ')) AS _ok FROM dated),
+m AS (SELECT year, Payment_Method,
+             CAST(count(DISTINCT _ok) + max(CASE WHEN _ok IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS orders
+      FROM k GROUP BY ALL),
+y AS (SELECT year, CAST(count(DISTINCT _ok) + max(CASE WHEN _ok IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS year_orders
+      FROM k GROUP BY year)
+SELECT m.year, m.Payment_Method, m.orders, y.year_orders, {ref.ratio('m.orders', 'y.year_orders')} AS share
+FROM m JOIN y ON m.year = y.year"""
+
+CUSTOMS_INVOICE_STATUS_BY_MONTH_SQL = f"""WITH {_DATED_SALES}
+SELECT CAST(year(Order_Date) AS INTEGER) AS year, CAST(month(Order_Date) AS INTEGER) AS month_number, count(*) AS lines,
+       count(*) FILTER (WHERE Customs_Clearance = 'Yes') AS customs_yes,
+       count(*) FILTER (WHERE Invoice_Approved = 'Yes') AS invoice_yes,
+       count(*) FILTER (WHERE Customs_Clearance = 'Yes' AND Invoice_Approved = 'Yes') AS both_yes
+FROM dated GROUP BY ALL"""
+
+ORDER_SIZE_BY_YEAR_SQL = f"""WITH {_DATED_SALES},
+o AS (SELECT lower(rtrim(Order_ID, ' ')) AS _ok, min(Order_Date) AS first_date, count(*) AS lines,
+             sum(Units_Sold) AS units
+      FROM dated WHERE Order_ID IS NOT NULL GROUP BY 1)
+SELECT CAST(year(first_date) AS INTEGER) AS year, count(*) AS orders,
+       {ref.ratio('sum(lines)', 'count(*)')} AS lines_per_order,
+       {ref.ratio('sum(units)', 'count(*)')} AS units_per_order,
+       {ref.ratio('count(*) FILTER (WHERE lines > 1)', 'count(*)')} AS multi_line_share
+FROM o GROUP BY 1"""
+
+REVIEW_SCORE_BY_CATEGORY_SQL = f"""WITH {_DATED_SALES}, {ref.CLEAN_INVENTORY_CTES}
+SELECT CAST(year(s.Order_Date) AS INTEGER) AS year, p.Category, count(*) AS lines,
+       count(s.Review_Score) AS scored, avg(s.Review_Score) AS mean_review
+FROM dated s LEFT JOIN clean_inventory p ON lower(rtrim(s.Product_ID, ' ')) = lower(rtrim(p.Product_ID, ' '))
+GROUP BY ALL"""
+
+DISCONTINUED_PRODUCTS_STILL_SELLING_SQL = f"""WITH {ref.FACT_CTES},
+dim AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY lower(rtrim(Product_ID, ' ')) ORDER BY {clean._DIM_ORDER}) AS _rn
+        FROM clean_inventory WHERE Product_ID IS NOT NULL) WHERE _rn = 1
+),
+stopped AS (SELECT Product_ID, Last_Updated FROM dim WHERE Discontinued = 'True' AND Last_Updated IS NOT NULL)
+SELECT d.Product_ID, d.Last_Updated, count(*) AS lines, CAST(sum(f.Units_Sold) AS BIGINT) AS units,
+       max(f.Date) AS last_sale
+FROM fact f JOIN stopped d ON lower(rtrim(f.Product_ID, ' ')) = lower(rtrim(d.Product_ID, ' '))
+WHERE f.Date > d.Last_Updated GROUP BY d.Product_ID, d.Last_Updated"""
+
+REFERENCE_CASES = {
+    "top_products_by_revenue_per_year": (top_products_by_revenue_per_year, TOP_PRODUCTS_BY_REVENUE_PER_YEAR_SQL),
+    "category_revenue_share_by_year": (category_revenue_share_by_year, CATEGORY_REVENUE_SHARE_BY_YEAR_SQL),
+    "discount_given_by_band_month": (discount_given_by_band_month, DISCOUNT_GIVEN_BY_BAND_MONTH_SQL),
+    "loss_making_lines_by_product": (loss_making_lines_by_product, LOSS_MAKING_LINES_BY_PRODUCT_SQL),
+    "units_by_product_month": (units_by_product_month, UNITS_BY_PRODUCT_MONTH_SQL),
+    "product_sales_span": (product_sales_span, PRODUCT_SALES_SPAN_SQL),
+    "revenue_year_to_date_daily": (revenue_year_to_date_daily, REVENUE_YEAR_TO_DATE_DAILY_SQL),
+    "return_rate_by_country_year": (return_rate_by_country_year, RETURN_RATE_BY_COUNTRY_YEAR_SQL),
+    "shipping_cost_by_country_month": (shipping_cost_by_country_month, SHIPPING_COST_BY_COUNTRY_MONTH_SQL),
+    "agent_activity_by_year": (agent_activity_by_year, AGENT_ACTIVITY_BY_YEAR_SQL),
+    "payment_method_mix_by_year": (payment_method_mix_by_year, PAYMENT_METHOD_MIX_BY_YEAR_SQL),
+    "customs_invoice_status_by_month": (customs_invoice_status_by_month, CUSTOMS_INVOICE_STATUS_BY_MONTH_SQL),
+    "order_size_by_year": (order_size_by_year, ORDER_SIZE_BY_YEAR_SQL),
+    "review_score_by_category": (review_score_by_category, REVIEW_SCORE_BY_CATEGORY_SQL),
+    "discontinued_products_still_selling": (discontinued_products_still_selling, DISCONTINUED_PRODUCTS_STILL_SELLING_SQL),
+}
