@@ -320,6 +320,11 @@ SELECT d.Product_ID, d.Last_Updated, count(*) AS lines, CAST(sum(f.Units_Sold) A
 FROM fact f JOIN stopped d ON lower(rtrim(f.Product_ID, ' ')) = lower(rtrim(d.Product_ID, ' '))
 WHERE f.Date > d.Last_Updated GROUP BY d.Product_ID, d.Last_Updated"""
 
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""WITH {ref.FACT_CTES}
+SELECT year, CAST(month(Date) AS INTEGER) AS month_number, Category, count(*) AS lines,
+       CAST(sum(Units_Sold) AS BIGINT) AS units, CAST(sum(Discount_revenue) AS DECIMAL(38,6)) AS revenue
+FROM fact GROUP BY ALL"""
+
 REFERENCE_CASES = {
     "top_products_by_revenue_per_year": (top_products_by_revenue_per_year, TOP_PRODUCTS_BY_REVENUE_PER_YEAR_SQL),
     "category_revenue_share_by_year": (category_revenue_share_by_year, CATEGORY_REVENUE_SHARE_BY_YEAR_SQL),
