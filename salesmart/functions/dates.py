@@ -21,10 +21,18 @@ def repair_dates(c: Column | str, formats: Iterable[str] = rules.DATE_FORMATS) -
     """Date text to a date: trim, '/' to '-', drop a time suffix, then try each layout.
 
     The first layout that yields a valid calendar date wins; impossible dates such as
-    30 February, two-digit years and trailing junk give NULL.
+    30 February, two-digit years and trailing junk give NULL. Each layout is tried only
+    on text of its shape, which keeps failed parses (costly) rare.
     """
-    text = F.regexp_replace(F.translate(F.trim(col(c)), "/", "-"), TIME_SUFFIX, "")
-    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
+    dashed = F.translate(F.trim(col(c)), "/", "-")
+    text = F.when(dashed.contains(":"), F.regexp_replace(dashed, TIME_SUFFIX, "")).otherwise(dashed)
+    tries = []
+    for f in formats:
+        shape = rules.DATE_SHAPES.get(f)
+        # An ISO-shaped text parses exactly as the plain date cast reads it, only faster.
+        parsed = text.try_cast("date") if f == "yyyy-M-d" else F.try_to_date(text, f)
+        tries.append(F.when(text.rlike(shape), parsed) if shape else parsed)
+    return F.coalesce(*tries)
 
 
 def format_iso_date(c: Column | str) -> Column:

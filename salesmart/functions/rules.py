@@ -77,6 +77,16 @@ DATE_FORMATS: tuple[str, ...] = (
     "MMMM d, yyyy",
 )
 
+# Text shape of each layout above; the parser only sees text of the right shape.
+DATE_SHAPES: dict[str, str] = {
+    "yyyy-M-d": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    "M-d-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    "yyyyMMdd": r"^[0-9]{8}$",
+    "d-MMM-yyyy": r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$",
+    "MMM d, yyyy": r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$",
+    "MMMM d, yyyy": r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$",
+}
+
 # Discount band upper limits (fractions): up to LOW is Low, up to MEDIUM is Medium.
 BAND_LOW_MAX = "0.05"
 BAND_MEDIUM_MAX = "0.15"

@@ -8,6 +8,7 @@ type can carry a large share of all sales lines).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +22,16 @@ PRODUCT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a table in the shared folder and read it back.
+
+    Later steps start from the written files: the work is not repeated when the result
+    is used twice, and a lost executor only costs the work after the write. (An eager
+    ``checkpoint()`` would compute the plan twice, once to count and once to write.)
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/salesmart-work/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def checked_broadcast(small: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:

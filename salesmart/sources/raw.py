@@ -78,8 +78,30 @@ def scan_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the session's parallelism.
+
+    A large landed table arrives as many files and row groups and is read in parallel
+    as it is; a small one written as a single row group would otherwise run every
+    per-row cleaning rule in one task. Only the latter pays for a (small) shuffle.
+
+    Rows are spread by their position in the scan rather than by content, so identical
+    copies of a row do not pile up in one task, and no sort is needed to keep the
+    spread repeatable when a task is retried. The spread rows are written to the shared
+    folder and read back: filters of later steps would otherwise be pushed below the
+    shuffle, back into the single scan task.
+    """
+    from salesmart.operators.joins import materialize
+
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        spread = df.withColumn("_scan_position", F.monotonically_increasing_id())
+        return materialize(spread.repartition(parallelism, "_scan_position").drop("_scan_position"))
+    return df
+
+
 def read_sales_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scan_table(spark, base_dir, "sales_log")
+    return spread_input(scan_table(spark, base_dir, "sales_log"))
 
 
 def read_discount_log(spark: SparkSession, base_dir: str) -> DataFrame:
