@@ -17,22 +17,31 @@ TIME_SUFFIX = r" [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 ISO_DATE_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
 
 
+def _parse_layouts(text: Column, formats: Iterable[str]) -> Column:
+    tries = []
+    for f in formats:
+        shape = rules.DATE_SHAPES.get(f)
+        # An ISO-shaped text parses exactly as the plain date cast reads it, only faster.
+        parsed = text.try_cast("date") if f == "yyyy-M-d" else F.try_to_date(text, f)
+        tries.append(F.when(text.rlike(shape), parsed) if shape else parsed)
+    return F.coalesce(*tries)
+
+
 def repair_dates(c: Column | str, formats: Iterable[str] = rules.DATE_FORMATS) -> Column:
     """Date text to a date: trim, '/' to '-', drop a time suffix, then try each layout.
 
     The first layout that yields a valid calendar date wins; impossible dates such as
     30 February, two-digit years and trailing junk give NULL. Each layout is tried only
     on text of its shape, which keeps failed parses (costly) rare.
+
+    The prepared text is bound once through a one-element ``transform``: filters on the
+    repaired date are evaluated without common-subexpression elimination, and would
+    otherwise prepare the text again for every layout test.
     """
+    formats = tuple(formats)
     dashed = F.translate(F.trim(col(c)), "/", "-")
     text = F.when(dashed.contains(":"), F.regexp_replace(dashed, TIME_SUFFIX, "")).otherwise(dashed)
-    tries = []
-    for f in formats:
-        shape = rules.DATE_SHAPES.get(f)
-        # An ISO-shaped text parses exactly as the plain date cast reads it, only faster.
-        parsed = text.try_cast("date") if f == "yyyy-M-d" else F.try_to_date(text, f)
-        tries.append(F.when(text.rlike(shape), parsed) if shape else parsed)
-    return F.coalesce(*tries)
+    return F.transform(F.array(text), lambda t: _parse_layouts(t, formats))[0]
 
 
 def format_iso_date(c: Column | str) -> Column:

@@ -59,7 +59,8 @@ def loss_making_lines_by_product(spark: SparkSession, base_dir: str) -> DataFram
     return rows.groupBy("year", "Product_ID").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("Units_Sold").cast("bigint").alias("units"),
-        F.sum(F.col("_contribution") * F.col("Units_Sold")).cast(kpis.MONEY).alias("loss"),
+        # decimal(27,8) times an int stays exact; wider operands would be rounded per term.
+        F.sum(F.col("_contribution").cast("decimal(27,8)") * F.col("Units_Sold")).cast(kpis.MONEY).alias("loss"),
         F.min("_contribution").cast(kpis.MONEY).alias("worst_contribution"),
     )
 
@@ -197,7 +198,7 @@ def review_score_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     s = m.dated_sales.select(F.year("Order_Date").alias("year"), "Review_Score",
                              text_key("Product_ID").alias("_key"))
     products = m.clean_inventory.select(text_key("Product_ID").alias("_key"), "Category")
-    joined = s.join(checked_broadcast(products, PRODUCT_BROADCAST_MAX_ROWS), "_key", "left")
+    joined = s.join(checked_broadcast(products, PRODUCT_BROADCAST_MAX_ROWS, count_first=True), "_key", "left")
     return joined.groupBy("year", "Category").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("Review_Score").alias("scored"),

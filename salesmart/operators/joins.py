@@ -34,8 +34,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize ``small`` and mark it for broadcast only if it has at most ``max_rows`` rows."""
+def checked_broadcast(small: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS,
+                      count_first: bool = False) -> DataFrame:
+    """Mark ``small`` for broadcast only if it has at most ``max_rows`` rows.
+
+    By default ``small`` is written once and counted from the written files, which suits
+    aggregates (small by construction, costly to compute twice). With ``count_first`` the
+    rows are counted up to the bound first, stopping early, and only a side within the
+    bound is written; this suits projections of tables that grow with the data, which
+    beyond the bound are joined by a shuffle without being written.
+    """
+    if count_first:
+        if small.limit(max_rows + 1).count() > max_rows:
+            return small
+        return F.broadcast(materialize(small))
     small = materialize(small)
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small

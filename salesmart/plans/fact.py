@@ -89,7 +89,7 @@ def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inven
         "Image_URL", F.lit(True).alias("_product_found"))
 
     with_policy = sales.join(checked_broadcast(policies, max_policy_rows), ["_month", "_cat_key"], "left")
-    with_product = with_policy.join(checked_broadcast(products, max_product_rows), "_prod_key", "left")
+    with_product = with_policy.join(checked_broadcast(products, max_product_rows, count_first=True), "_prod_key", "left")
     revenue = (F.col("Sale_Price") * F.col("Units_Sold")).cast("decimal(29,2)")
     return with_product.select(
         "Order_ID", "Product_ID", "Product_Name", "Brand", "Category", "Sale_Price", "Cost_Price",
