@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import (
-    category_source, classify_by_keywords, map_aliases, parse_double, parse_percent, range_end_year, range_start_year,
+    blank_to_null, category_source, classify_by_keywords, keyword_rule_category_or_default,
+    normalize_return_status, map_aliases, parse_double, parse_percent, range_end_year, range_start_year,
     repair_dates, parse_quantity, text_key,
 )
 from salesmart.jobs import reference_sql as ref
@@ -310,3 +311,48 @@ SELECT Supplier_Code, count(*) AS products,
        min(Sales_Price_USD) AS min_price, max(Sales_Price_USD) AS max_price,
        count(DISTINCT Category) AS categories
 FROM dim GROUP BY Supplier_Code"""
+
+
+def return_status_negation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw return status: the cleaned status by the default rule and by the negation-aware rule.
+
+    The default rule marks any text containing 'return' as returned, 'Not Returned'
+    included; the negation-aware rule lets a leading 'not' or 'no' win. The row counts
+    show how many lines the difference touches.
+    """
+    sales = MartInputs(spark, base_dir).raw_sales
+    return sales.groupBy(F.col("Return_Status").alias("raw_status")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "raw_status",
+        normalize_return_status("raw_status").alias("default_status"),
+        normalize_return_status("raw_status", negations=("not", "no")).alias("negation_aware_status"),
+        "rows",
+    )
+
+
+def keyword_rule_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose keyword category differs between substring and whole-word matching.
+
+    Only products whose category comes from the keyword rules (blank given category)
+    are compared; one row per (substring category, whole-word category) pair that differ,
+    with the number of products and one example name.
+    """
+    inv = MartInputs(spark, base_dir).raw_inventory.where(blank_to_null("Category").isNull())
+    pairs = inv.select(
+        "Product_Name",
+        keyword_rule_category_or_default("Product_Name").alias("substring_category"),
+        classify_by_keywords("Product_Name", F.lit(None).cast("string"), whole_words=True).alias("whole_word_category"),
+    ).where(F.col("substring_category") != F.col("whole_word_category"))
+    return pairs.groupBy("substring_category", "whole_word_category").agg(
+        F.count(F.lit(1)).alias("products"), F.min("Product_Name").alias("example_name"))
+
+
+# Reference SQL of the return-status audit (DuckDB dialect).
+RETURN_STATUS_NEGATION_AUDIT_SQL = """
+SELECT Return_Status AS raw_status,
+       CASE WHEN contains(lower(Return_Status), 'return') THEN 'Returned' ELSE 'Not Returned' END AS default_status,
+       CASE WHEN contains(lower(Return_Status), 'return')
+                 AND NOT starts_with(ltrim(lower(Return_Status), ' '), 'not ')
+                 AND NOT starts_with(ltrim(lower(Return_Status), ' '), 'no ')
+            THEN 'Returned' ELSE 'Not Returned' END AS negation_aware_status,
+       count(*) AS rows
+FROM sales_log GROUP BY Return_Status"""

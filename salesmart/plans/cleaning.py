@@ -21,6 +21,7 @@ from salesmart.functions import (
 from salesmart.operators.dedup import dedup_exact
 from salesmart.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, checked_broadcast
 from salesmart.sources.raw import DISCOUNT_COLUMNS
+from salesmart.sources.store import add_column_if_missing
 
 CLEAN_SALES_COLUMNS: tuple[str, ...] = (
     "Order_ID", "Product_ID", "Order_Date", "Customer_Type", "Country", "Units_Sold",
@@ -151,7 +152,14 @@ def clean_inventory_columns(inventory: DataFrame) -> DataFrame:
 
 def clean_inventory(inventory: DataFrame, images: DataFrame,
                     max_lookup_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Rebuild the clean product table: one row per inventory row, picture link added."""
-    products = clean_inventory_columns(inventory).withColumn("_cat_key", text_key("Category"))
-    lookup = checked_broadcast(category_image_lookup(images), max_lookup_rows)
-    return products.join(lookup, "_cat_key", "left").select(*CLEAN_INVENTORY_COLUMNS)
+    """Rebuild the clean product table: one row per inventory row, picture link added.
+
+    The picture column is added when the table lacks it, then filled from the category
+    lookup; a category without a picture keeps the value it had (NULL on a fresh build).
+    """
+    products = add_column_if_missing(clean_inventory_columns(inventory), "Image_URL") \
+        .withColumn("_cat_key", text_key("Category"))
+    lookup = checked_broadcast(category_image_lookup(images), max_lookup_rows) \
+        .withColumnRenamed("Image_URL", "_looked_up_url")
+    joined = products.join(lookup, "_cat_key", "left")
+    return joined.withColumn("Image_URL", F.coalesce("_looked_up_url", "Image_URL")).select(*CLEAN_INVENTORY_COLUMNS)
