@@ -19,14 +19,11 @@ def yearly_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def kpi_for_year(fact: DataFrame, year: int) -> DataFrame:
     """The yearly KPI row of one selected year, its prior-year values still from the year before.
 
-    Only the selected year and the one before are aggregated; the fact's span decides
-    whether the year is reported at all.
+    The selection applies to the finished yearly table, after the prior-year lookup, so
+    selecting a year never hides the year before it. One pass over the fact builds the
+    small yearly table; a year outside the fact's span has no row.
     """
-    first_year, last_year = fact.agg(F.min("year"), F.max("year")).first()
-    if last_year is None or not (first_year <= year <= last_year):
-        return kpis.kpi_report(fact.limit(0), "year", last_year=0)
-    window = fact.where(F.col("year").isin(year - 1, year))
-    return kpis.kpi_report(window, "year", last_year=last_year).where(F.col("year") == year)
+    return kpis.kpi_report(fact, "year").where(F.col("year") == year)
 
 
 def kpi_for_selected_year(spark: SparkSession, base_dir: str, year: int = 2022) -> DataFrame:

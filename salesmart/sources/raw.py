@@ -6,6 +6,7 @@ never with type inference, so that '007', ' 3 ' and '3.0' reach the cleaning rul
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,22 @@ def scan_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def _input_fingerprint(df: DataFrame) -> tuple | None:
+    """Paths, sizes and modification times of a scan's files, when they can be checked locally."""
+    fingerprint = []
+    for uri in sorted(df.inputFiles()):
+        path = uri[len("file:"):] if uri.startswith("file:") else uri
+        if "://" in path or not os.path.exists(path):
+            return None
+        st = os.stat(path)
+        fingerprint.append((path, st.st_size, st.st_mtime_ns))
+    return (df.sparkSession.sparkContext.applicationId, tuple(fingerprint))
+
+
+# Spread copies of small inputs made in this session, by input fingerprint.
+_SPREAD_COPIES: dict[tuple, DataFrame] = {}
+
+
 def spread_input(df: DataFrame) -> DataFrame:
     """Redistribute a scan that yields fewer partitions than the session's parallelism.
 
@@ -89,15 +106,22 @@ def spread_input(df: DataFrame) -> DataFrame:
     copies of a row do not pile up in one task, and no sort is needed to keep the
     spread repeatable when a task is retried. The spread rows are written to the shared
     folder and read back: filters of later steps would otherwise be pushed below the
-    shuffle, back into the single scan task.
+    shuffle, back into the single scan task. Jobs of one session reading the same
+    unchanged files share one spread copy.
     """
     from salesmart.operators.joins import materialize
 
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        spread = df.withColumn("_scan_position", F.monotonically_increasing_id())
-        return materialize(spread.repartition(parallelism, "_scan_position").drop("_scan_position"))
-    return df
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    key = _input_fingerprint(df)
+    if key is not None and key in _SPREAD_COPIES:
+        return _SPREAD_COPIES[key]
+    spread = df.withColumn("_scan_position", F.monotonically_increasing_id())
+    copy = materialize(spread.repartition(parallelism, "_scan_position").drop("_scan_position"))
+    if key is not None:
+        _SPREAD_COPIES[key] = copy
+    return copy
 
 
 def read_sales_log(spark: SparkSession, base_dir: str) -> DataFrame:
