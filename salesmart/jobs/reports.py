@@ -150,11 +150,17 @@ def agent_activity_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payment_method_mix_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders per payment method and year, with each method's share of the year's orders."""
+    """Orders per payment method and year, with each method's share of the year's orders.
+
+    One rollup pass counts distinct orders per (year, method) and per year; an order with
+    lines under two methods counts under each method but once in its year.
+    """
     s = MartInputs(spark, base_dir).dated_sales.select(
         F.year("Order_Date").alias("year"), "Payment_Method", text_key("Order_ID").alias("_order_key"))
-    per_method = s.groupBy("year", "Payment_Method").agg(kpis.distinct_orders().alias("orders"))
-    per_year = s.groupBy("year").agg(kpis.distinct_orders().alias("year_orders"))
+    counts = s.rollup("year", "Payment_Method").agg(
+        kpis.distinct_orders().alias("orders"), F.grouping_id().alias("_gid"))
+    per_method = counts.where(F.col("_gid") == 0).drop("_gid")
+    per_year = counts.where(F.col("_gid") == 1).select("year", F.col("orders").alias("year_orders"))
     return per_method.join(per_year, "year", "left").select(
         "year", "Payment_Method", "orders", "year_orders",
         kpis.ratio(F.col("orders"), F.col("year_orders")).alias("share"))

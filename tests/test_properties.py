@@ -65,3 +65,17 @@ def test_inventory_cleaning_needs_no_shuffle_of_products(spark, tiny_dir):
     m = MartInputs(spark, tiny_dir)
     rows = cleaning.clean_inventory_columns(m.raw_inventory)
     assert "Exchange" not in _plan(rows)
+
+
+def test_shuffle_join_path_gives_the_same_fact(spark, odd_dir):
+    m = MartInputs(spark, odd_dir)
+    broadcast = fact.priced_sales(m.clean_sales, m.clean_discounts, m.clean_inventory)
+    shuffled = fact.priced_sales(m.clean_sales, m.clean_discounts, m.clean_inventory,
+                                 max_policy_rows=0, max_product_rows=0)
+    assert "SortMergeJoin" in _plan(shuffled)
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_adaptive_skew_handling_is_on(spark):
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
