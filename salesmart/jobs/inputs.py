@@ -11,10 +11,11 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import cleaning, fact
 from salesmart.sources import raw
-from salesmart.sources.store import tables_root
+from salesmart.sources.store import current_version, read_table, tables_root
 
 
 def mart_root(spark: SparkSession, base_dir: str) -> str:
@@ -72,9 +73,43 @@ class MartInputs:
         return fact.priced_sales(self.clean_sales, self.clean_discounts, self.clean_inventory)
 
     @cached_property
-    def fact(self) -> DataFrame:
+    def source_fingerprint(self) -> str | None:
+        """What the fact is built from: the raw files and the library's own code.
+
+        None when the raw files cannot be checked locally; the fact is then always rebuilt.
+        """
+        parts = []
+        for name in ("sales_log", "discount_log", "part_inventory", "category_images"):
+            df = raw.scan_table(self.spark, self.base_dir, name)
+            for uri in sorted(df.inputFiles()):
+                path = uri[len("file:"):] if uri.startswith("file:") else uri
+                if "://" in path or not os.path.exists(path):
+                    return None
+                st = os.stat(path)
+                parts.append(f"{path}:{st.st_size}:{st.st_mtime_ns}")
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        for folder, _, files in sorted(os.walk(package)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    with open(os.path.join(folder, f), "rb") as fh:
+                        parts.append(hashlib.sha1(fh.read()).hexdigest())
+        return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+
+    def built_fact(self) -> DataFrame:
+        """The fact computed from the raw tables."""
         return self.priced.select(*fact.FACT_COLUMNS)
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        """The published fact when it was built from the current raw files, else built now."""
+        source = self.source_fingerprint
+        if source is not None:
+            version = current_version(self.spark, self.root, "sales_fact", source=source)
+            if version is not None:
+                stored = read_table(self.spark, self.root, "sales_fact", version=version)
+                return stored.select(*[F.col(c).cast(fact.FACT_TYPES[c]).alias(c) for c in fact.FACT_COLUMNS])
+        return self.built_fact()
+
     @cached_property
     def dated_sales(self) -> DataFrame:
         """Clean sales lines with a usable order date."""

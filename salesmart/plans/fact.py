@@ -23,6 +23,16 @@ FACT_COLUMNS: tuple[str, ...] = (
     "total_cost", "month", "year", "Applied_Discount", "Discount_revenue",
 )
 
+# Declared types of the fact columns.
+FACT_TYPES: dict[str, str] = {
+    "Order_ID": "string", "Product_ID": "string", "Product_Name": "string", "Brand": "string",
+    "Category": "string", "Sale_Price": "decimal(18,2)", "Cost_Price": "decimal(18,2)",
+    "Image_URL": "string", "Date": "date", "Customer_Type": "string", "Discount_Band": "string",
+    "Country": "string", "Units_Sold": "int", "revenue": "decimal(29,2)", "total_cost": "decimal(29,2)",
+    "month": "string", "year": "int", "Applied_Discount": "decimal(11,6)",
+    "Discount_revenue": "decimal(38,6)",
+}
+
 POLICY_COLUMNS: tuple[str, ...] = (
     "Effective_Month", "Customer_Category", "Min_Rate", "Max_Rate", "Standard_Rate",
     "Promo_Rate", "Applied_Discount", "Discount_Band", "Date_Approved",

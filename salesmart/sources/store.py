@@ -22,6 +22,7 @@ from salesmart.session import shared_dir
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.LongType()),
+    T.StructField("source", T.StringType()),
 ])
 
 
@@ -36,8 +37,11 @@ def new_version_id() -> str:
 
 
 def publish_table(df: DataFrame, root: str, name: str,
-                  partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of table ``name`` and commit it; returns the data path."""
+                  partition_by: Sequence[str] = (), source: str | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` and commit it; returns the data path.
+
+    ``source`` records what the rows were built from (see ``current_version``).
+    """
     spark = df.sparkSession
     version = new_version_id()
     path = f"{root}/{name}/data/version={version}"
@@ -45,25 +49,30 @@ def publish_table(df: DataFrame, root: str, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    commit = spark.createDataFrame([(version, int(time.time() * 1000))], _COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(version, int(time.time() * 1000), source)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("errorifexists").json(f"{root}/{name}/_commits/{version}")
     return path
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Newest committed version id of a table, or None when it was never published."""
+def current_version(spark: SparkSession, root: str, name: str, source: str | None = None) -> str | None:
+    """Newest committed version id of a table, or None when it was never published.
+
+    With ``source``, the newest version only counts if it was built from that source.
+    """
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{name}/_commits/*")
     except Exception:
         return None
-    row = commits.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    row = commits.orderBy(F.col("version").desc()).select("version", "source").first()
+    if row is None or (source is not None and row["source"] != source):
+        return None
+    return row["version"]
 
 
 def read_table(spark: SparkSession, root: str, name: str,
-               columns: Sequence[str] | None = None) -> DataFrame:
-    """Read the newest committed version of a published table."""
-    version = current_version(spark, root, name)
+               columns: Sequence[str] | None = None, version: str | None = None) -> DataFrame:
+    """Read the newest committed version of a published table (or the given version)."""
+    version = version or current_version(spark, root, name)
     if version is None:
         raise FileNotFoundError(f"table {name} has no committed version under {root}")
     df = spark.read.parquet(f"{root}/{name}/data/version={version}")
@@ -71,13 +80,13 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 def replace_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (),
-                  columns: Sequence[str] | None = None) -> DataFrame:
+                  columns: Sequence[str] | None = None, source: str | None = None) -> DataFrame:
     """Publish ``df`` as the new content of ``name`` and return the table as stored.
 
     Reading the written files back cuts the lineage, so later steps start from storage
     and a lost executor costs only the work after the write.
     """
-    publish_table(df, root, name, partition_by)
+    publish_table(df, root, name, partition_by, source)
     out = read_table(df.sparkSession, root, name)
     cols = columns or df.columns
     types = dict(df.dtypes)

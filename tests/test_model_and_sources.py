@@ -77,3 +77,22 @@ def test_typed_insert_and_missing_column(spark):
     assert typed.first().asDict() == {"Stock_Level": 5, "Image_URL": None}
     assert add_column_if_missing(typed, "image_url").columns == typed.columns
     assert add_column_if_missing(df, "Image_URL").columns == ["Stock_Level", "Other", "Image_URL"]
+
+
+def test_reports_reuse_the_fact_only_while_inputs_are_unchanged(spark, tiny_dir):
+    from salesmart.jobs import sales_fact
+    from salesmart.jobs.inputs import MartInputs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("sales_log", "discount_log", "part_inventory", "category_images"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    built = sales_fact.build_sales_fact(spark, folder)
+    m = MartInputs(spark, folder)
+    assert "salesmart-tables" in m.fact.inputFiles()[0]
+    assert m.fact.exceptAll(built).count() == 0 and built.exceptAll(m.fact).count() == 0
+
+    sales = spark.read.parquet(f"{tiny_dir}/sales_log.parquet").limit(100)
+    sales.write.mode("overwrite").parquet(f"{folder}/sales_log.parquet")
+    changed = MartInputs(spark, folder)
+    assert not any("salesmart-tables" in f for f in changed.fact.inputFiles())
+    assert changed.fact.count() < built.count()
