@@ -113,3 +113,8 @@ def in_years(c: Column | str, years: Iterable[int]) -> Column:
         part = (c >= F.lit(f"{lo:04d}-01-01").cast("date")) & (c < F.lit(f"{hi + 1:04d}-01-01").cast("date"))
         cond = part if cond is None else (cond | part)
     return cond
+
+
+def date_parts(c: Column | str) -> dict[str, Column]:
+    """Full English month name and year of a date."""
+    return {"month": month_name(c), "year": F.year(col(c))}

@@ -103,3 +103,8 @@ def parse_percent(
         .when(c.contains(","), comma_point)
         .otherwise(null_out_of_range(plain))
     )
+
+
+def zero_to_null(c: Column | str, type_name: str = "decimal(9,4)") -> Column:
+    """Decimal text as ``type_name`` with a zero turned into NULL; negatives stay."""
+    return F.nullif(parse_decimal(c, type_name), F.lit(0).cast(type_name))

@@ -58,3 +58,11 @@ def discounted_revenue(revenue: Column | str, rate: Column | str) -> Column:
 def unit_contribution(sale_price: Column | str, rate: Column | str, cost_price: Column | str) -> Column:
     """Money left per unit after discount and cost."""
     return col(sale_price) * (F.lit(1) - F.coalesce(col(rate), F.lit(0))) - col(cost_price)
+
+
+def line_financials(price: Column | str, cost: Column | str, units: Column | str) -> dict[str, Column]:
+    """Revenue at list price and total cost of a line (decimal(29,2)); shipping plays no part."""
+    return {
+        "revenue": (col(price) * col(units)).cast("decimal(29,2)"),
+        "total_cost": (col(cost) * col(units)).cast("decimal(29,2)"),
+    }

@@ -151,3 +151,12 @@ def keyword_rule_category_or_default(
 ) -> Column:
     """The keyword rule's category for a product name, or the default when none matches."""
     return F.coalesce(keyword_rule_category(name, keyword_rules), F.lit(default))
+
+
+def lookup_by_category(c: Column | str, mapping: Mapping[str, str], fallback: Column | str | None = None) -> Column:
+    """Map labels (compared by key) through a small literal table; others keep ``fallback``."""
+    pairs = []
+    for label, value in mapping.items():
+        pairs += [F.lit(label.lower().rstrip(" ")), F.lit(value)]
+    looked_up = F.try_element_at(F.create_map(*pairs), text_key(c)) if pairs else F.lit(None).cast("string")
+    return F.coalesce(looked_up, col(fallback)) if fallback is not None else looked_up

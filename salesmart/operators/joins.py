@@ -53,12 +53,6 @@ def checked_broadcast(small: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROW
     return F.broadcast(small) if n <= max_rows else small
 
 
-def left_join_lookup(big: DataFrame, small: DataFrame, on: str | Sequence[str],
-                     max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join ``big`` to a lookup table, broadcasting the lookup when it is measured small."""
-    return big.join(checked_broadcast(small, max_rows), on=on, how="left")
-
-
 def null_safe_condition(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column | None:
     """Join condition equating ``columns`` of both sides, NULL matching NULL."""
     cond = None

@@ -16,7 +16,7 @@ from salesmart.functions import (
     blank_to_null, canonicalize_labels, capitalize_first, classify_by_keywords, format_iso_date,
     map_aliases, normalize_return_status, normalize_true_false, normalize_yes_no, parse_currency,
     parse_decimal, parse_double, parse_integer, parse_percent, parse_quantity, range_end_year,
-    range_start_year, repair_dates, text_key, trim_spaces,
+    range_start_year, repair_dates, text_key, trim_spaces, zero_to_null,
 )
 from salesmart.operators.dedup import dedup_exact
 from salesmart.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, checked_broadcast
@@ -105,14 +105,13 @@ def clean_sales(sales: DataFrame, max_lookup_rows: int = LOOKUP_BROADCAST_MAX_RO
 def clean_discounts(discounts: DataFrame) -> DataFrame:
     """Deduplicate exact repeats, then clean the discount policy log."""
     unique = dedup_exact(discounts.select(*DISCOUNT_COLUMNS))
-    promo = parse_decimal("Promo_Discount", "decimal(9,4)")
     return unique.select(
         "Effective_Month",
         trim_spaces("Customer_Category").alias("Customer_Category"),
         parse_decimal("Min_Discount", "decimal(9,4)").alias("Min_Discount"),
         parse_decimal("Max_Discount", "decimal(9,4)").alias("Max_Discount"),
         parse_decimal("Standard_Discount", "decimal(9,4)").alias("Standard_Discount"),
-        F.nullif(promo, F.lit(0).cast("decimal(9,4)")).alias("Promo_Discount"),
+        zero_to_null("Promo_Discount", "decimal(9,4)").alias("Promo_Discount"),
         blank_to_null("Seasonal_Event").alias("Seasonal_Event"),
         format_iso_date("Date_Approved").alias("Date_Approved"),
         blank_to_null("Remarks").alias("Remarks"),

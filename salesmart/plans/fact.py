@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import (
-    band_discount, discounted_revenue, in_years, month_key, month_name, normalize_rate,
+    band_discount, date_parts, discounted_revenue, in_years, line_financials, month_key, normalize_rate,
     resolve_discount, text_key,
 )
 from salesmart.functions import rules
 from salesmart.operators.dedup import latest_per_key
-from salesmart.operators.joins import (
-    LOOKUP_BROADCAST_MAX_ROWS, PRODUCT_BROADCAST_MAX_ROWS, checked_broadcast,
-)
+from salesmart.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, PRODUCT_BROADCAST_MAX_ROWS
+from salesmart.operators.relational import enrich_products, join_monthly_policy
 
 FACT_COLUMNS: tuple[str, ...] = (
     "Order_ID", "Product_ID", "Product_Name", "Brand", "Category", "Sale_Price", "Cost_Price",
@@ -98,9 +97,11 @@ def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inven
         F.col("Sales_Price_USD").alias("Sale_Price"), F.col("Cost_Price_USD").alias("Cost_Price"),
         "Image_URL", F.lit(True).alias("_product_found"))
 
-    with_policy = sales.join(checked_broadcast(policies, max_policy_rows), ["_month", "_cat_key"], "left")
-    with_product = with_policy.join(checked_broadcast(products, max_product_rows, count_first=True), "_prod_key", "left")
-    revenue = (F.col("Sale_Price") * F.col("Units_Sold")).cast("decimal(29,2)")
+    with_policy = join_monthly_policy(sales, policies, max_rows=max_policy_rows)
+    with_product = enrich_products(with_policy, products, max_rows=max_product_rows)
+    money = line_financials("Sale_Price", "Cost_Price", "Units_Sold")
+    parts = date_parts("Order_Date")
+    revenue = money["revenue"]
     return with_product.select(
         "Order_ID", "Product_ID", "Product_Name", "Brand", "Category", "Sale_Price", "Cost_Price",
         "Image_URL",
@@ -109,9 +110,9 @@ def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inven
         band_discount("Applied_Discount", low_max, medium_max).alias("Discount_Band"),
         "Country", "Units_Sold",
         revenue.alias("revenue"),
-        (F.col("Cost_Price") * F.col("Units_Sold")).cast("decimal(29,2)").alias("total_cost"),
-        month_name("Order_Date").alias("month"),
-        F.year("Order_Date").alias("year"),
+        money["total_cost"].alias("total_cost"),
+        parts["month"].alias("month"),
+        parts["year"].alias("year"),
         F.col("Applied_Discount").cast("decimal(11,6)").alias("Applied_Discount"),
         discounted_revenue(revenue, "Applied_Discount").alias("Discount_revenue"),
         F.coalesce("_policy_found", F.lit(False)).alias("_policy_found"),

@@ -109,3 +109,34 @@ def insert_select(df: DataFrame, schema: T.StructType) -> DataFrame:
         value = F.col(src).try_cast(field.dataType) if src else F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))
     return df.select(*cols)
+
+
+def retype_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Retype columns in place with ``try_cast`` (unconvertible values become NULL)."""
+    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
+
+
+def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip leading and trailing spaces from ``columns``."""
+    return df.withColumns({c: F.trim(F.col(c)) for c in columns})
+
+
+def export_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
+                   sort_by: Sequence[str] = ()) -> str:
+    """Write ``df`` for reporting tools into a new folder ``path`` (Parquet or CSV with header).
+
+    ``sort_by`` gives the files a total order (a range-partitioned sort); ``partition_by``
+    splits them into one folder per value.
+    """
+    from salesmart.sources.raw import CSV_OPTIONS
+
+    if sort_by:
+        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by])
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).option("nullValue", "").csv(path)
+    else:
+        writer.format(fmt).save(path)
+    return path

@@ -124,3 +124,29 @@ def test_resolve_discount_and_band(spark):
     bands = _apply(spark, [None, "0", "-0.1", "0.05", "0.050001", "0.15", "0.150001"],
                    lambda c: fn.band_discount(c.cast("decimal(11,6)")))
     assert bands == ["None", "None", "None", "Low", "Medium", "Medium", "High"]
+
+
+def test_small_relational_helpers(spark):
+    from salesmart.operators.relational import project_rename, sort_dataset, update_where
+    from salesmart.sources.store import retype_columns, trim_columns
+
+    # Made-up rows.
+    df = spark.createDataFrame([(" b ", "2", None), ("a", "x", "O2"), ("c", "1", None)],
+                               "k string, n string, Order_ID string")
+    assert project_rename(df, {"key": "k"}).columns == ["key"]
+    assert project_rename(df, {"key": "k"}, keep_all=True).columns == ["k", "n", "Order_ID", "key"]
+    swapped = update_where(df, F.col("k") == "a", {"k": F.col("n"), "n": F.col("k")}).collect()
+    assert [(r.k, r.n) for r in swapped] == [(" b ", "2"), ("x", "a"), ("c", "1")]
+    assert [r.n for r in retype_columns(df, {"n": "int"}).collect()] == [2, None, 1]
+    assert [r.k for r in trim_columns(df, ["k"]).collect()] == ["b", "a", "c"]
+    ordered = sort_dataset(df.withColumn("Date", F.lit("2021-01-01").cast("date")), ["Date", "Order_ID"])
+    assert [r.Order_ID for r in ordered.collect()] == [None, None, "O2"]
+
+
+def test_lookup_by_category_and_zero_to_null(spark):
+    images = {"Intake & Exhaust": "u1", "Exhaust & Intake": "u1", "Cooling": "u2"}
+    got = _apply(spark, ["intake & exhaust ", "Cooling", "Misc", None], lambda c: fn.lookup_by_category(c, images))
+    assert got == ["u1", "u2", None, None]
+    kept = _apply(spark, ["Misc"], lambda c: fn.lookup_by_category(c, images, F.lit("old")))
+    assert kept == ["old"]
+    assert _apply(spark, ["0", "0.0", "-5", "x"], fn.zero_to_null) == [None, None, Decimal("-5.0000"), None]
