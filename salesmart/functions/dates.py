@@ -88,28 +88,22 @@ def range_end_year(c: Column | str, strict: bool = False) -> Column:
     return F.when(pos > 0, F.when(piece.rlike(INTEGER_PATTERN), piece.try_cast("int")))
 
 
-def year_bounds(years: Iterable[int]) -> tuple[str, str]:
-    """Half-open date bounds [first Jan of min year, first Jan after max year) as ISO text."""
-    ys = sorted(set(years))
-    return f"{ys[0]:04d}-01-01", f"{ys[-1] + 1:04d}-01-01"
+def year_spans(years: Iterable[int]) -> list[tuple[int, int]]:
+    """Consecutive years merged into (first, last) spans: 2021, 2022, 2024 -> (2021, 2022), (2024, 2024)."""
+    spans: list[tuple[int, int]] = []
+    for y in sorted(set(years)):
+        if spans and y == spans[-1][1] + 1:
+            spans[-1] = (spans[-1][0], y)
+        else:
+            spans.append((y, y))
+    return spans
 
 
 def in_years(c: Column | str, years: Iterable[int]) -> Column:
     """Date falls in one of ``years``, written as date ranges so Parquet scans can prune."""
     c = col(c)
-    ys = sorted(set(years))
     cond = None
-    # Merge consecutive years into one range each.
-    start = prev = ys[0]
-    spans = []
-    for y in ys[1:]:
-        if y == prev + 1:
-            prev = y
-            continue
-        spans.append((start, prev))
-        start = prev = y
-    spans.append((start, prev))
-    for lo, hi in spans:
+    for lo, hi in year_spans(years):
         part = (c >= F.lit(f"{lo:04d}-01-01").cast("date")) & (c < F.lit(f"{hi + 1:04d}-01-01").cast("date"))
         cond = part if cond is None else (cond | part)
     return cond

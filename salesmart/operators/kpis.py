@@ -95,10 +95,9 @@ class Grain:
     year_of: Callable[[Callable[[str], Column]], Column]
 
 
-def _shift_year(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    def successors(df: DataFrame) -> DataFrame:
-        return df.withColumn("year", F.col("year") + 1)
-    return successors
+def _next_year(df: DataFrame) -> DataFrame:
+    # The same period one year on: year + 1, other period keys unchanged.
+    return df.withColumn("year", F.col("year") + 1)
 
 
 def _day_successors(df: DataFrame) -> DataFrame:
@@ -111,13 +110,13 @@ def _day_successors(df: DataFrame) -> DataFrame:
 
 
 YEAR = Grain("year", ("year",), lambda d: [F.year(d).alias("year")],
-             lambda c: [c("year") - 1], _shift_year(("year",)), lambda c: c("year"))
+             lambda c: [c("year") - 1], _next_year, lambda c: c("year"))
 QUARTER = Grain("quarter", ("year", "quarter"),
                 lambda d: [F.year(d).alias("year"), F.quarter(d).alias("quarter")],
-                lambda c: [c("year") - 1, c("quarter")], _shift_year(("year",)), lambda c: c("year"))
+                lambda c: [c("year") - 1, c("quarter")], _next_year, lambda c: c("year"))
 MONTH = Grain("month", ("year", "month_number"),
               lambda d: [F.year(d).alias("year"), F.month(d).alias("month_number")],
-              lambda c: [c("year") - 1, c("month_number")], _shift_year(("year",)), lambda c: c("year"))
+              lambda c: [c("year") - 1, c("month_number")], _next_year, lambda c: c("year"))
 DAY = Grain("day", ("Date",), lambda d: [d.alias("Date")],
             lambda c: [F.add_months(c("Date"), -12)], _day_successors, lambda c: F.year(c("Date")))
 
