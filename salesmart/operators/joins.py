@@ -53,6 +53,19 @@ def checked_broadcast(small: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROW
     return F.broadcast(small) if n <= max_rows else small
 
 
+def small_lookup_map(df: DataFrame, key: str, value: str,
+                     max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> dict | None:
+    """A lookup table as a Python dict when it has at most ``max_rows`` rows, else None.
+
+    For tiny, bounded tables (such as category pictures) whose values are best inlined
+    into a column expression; the caller joins instead when None comes back.
+    """
+    rows = df.select(key, value).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return {r[0]: r[1] for r in rows if r[0] is not None}
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column | None:
     """Join condition equating ``columns`` of both sides, NULL matching NULL."""
     cond = None

@@ -19,7 +19,7 @@ from salesmart.functions import (
     range_start_year, repair_dates, text_key, trim_spaces, zero_to_null,
 )
 from salesmart.operators.dedup import dedup_exact
-from salesmart.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, checked_broadcast
+from salesmart.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, checked_broadcast, small_lookup_map
 from salesmart.sources.raw import DISCOUNT_COLUMNS
 from salesmart.sources.store import add_column_if_missing
 
@@ -155,10 +155,18 @@ def clean_inventory(inventory: DataFrame, images: DataFrame,
 
     The picture column is added when the table lacks it, then filled from the category
     lookup; a category without a picture keeps the value it had (NULL on a fresh build).
+    The lookup is tiny, so it is inlined as a map expression and the rebuild stays a single
+    projection of the inventory scan, with no join or shuffle; a lookup beyond
+    ``max_lookup_rows`` is joined instead.
     """
-    products = add_column_if_missing(clean_inventory_columns(inventory), "Image_URL") \
-        .withColumn("_cat_key", text_key("Category"))
-    lookup = checked_broadcast(category_image_lookup(images), max_lookup_rows) \
-        .withColumnRenamed("Image_URL", "_looked_up_url")
-    joined = products.join(lookup, "_cat_key", "left")
+    products = add_column_if_missing(clean_inventory_columns(inventory), "Image_URL")
+    lookup = category_image_lookup(images)
+    mapping = small_lookup_map(lookup, "_cat_key", "Image_URL", max_lookup_rows)
+    if mapping is not None:
+        pairs = [F.lit(x) for kv in sorted(mapping.items()) for x in kv]
+        looked_up = F.try_element_at(F.create_map(*pairs), text_key("Category")) if pairs else F.lit(None)
+        return products.withColumn("Image_URL", F.coalesce(looked_up, F.col("Image_URL"))) \
+            .select(*CLEAN_INVENTORY_COLUMNS)
+    joined = products.withColumn("_cat_key", text_key("Category")).join(
+        lookup.withColumnRenamed("Image_URL", "_looked_up_url"), "_cat_key", "left")
     return joined.withColumn("Image_URL", F.coalesce("_looked_up_url", "Image_URL")).select(*CLEAN_INVENTORY_COLUMNS)

@@ -70,12 +70,33 @@ def test_inventory_cleaning_needs_no_shuffle_of_products(spark, tiny_dir):
 def test_shuffle_join_path_gives_the_same_fact(spark, odd_dir):
     m = MartInputs(spark, odd_dir)
     broadcast = fact.priced_sales(m.clean_sales, m.clean_discounts, m.clean_inventory)
-    shuffled = fact.priced_sales(m.clean_sales, m.clean_discounts, m.clean_inventory,
-                                 max_policy_rows=0, max_product_rows=0)
-    assert "SortMergeJoin" in _plan(shuffled)
-    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+    expected = broadcast.collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = fact.priced_sales(m.clean_sales, m.clean_discounts, m.clean_inventory,
+                                     max_policy_rows=0, max_product_rows=0)
+        assert "SortMergeJoin" in _plan(shuffled)
+        got = shuffled.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert sorted(map(str, got)) == sorted(map(str, expected))
 
 
 def test_adaptive_skew_handling_is_on(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
+def test_inventory_rebuild_is_one_projection(spark, tiny_dir):
+    m = MartInputs(spark, tiny_dir)
+    plan = _plan(m.clean_inventory)
+    assert "Exchange" not in plan and "Join" not in plan
+    assert m.clean_inventory.where("Image_URL IS NOT NULL").count() > 0
+
+
+def test_large_picture_lookup_falls_back_to_a_join(spark, tiny_dir):
+    m = MartInputs(spark, tiny_dir)
+    joined = cleaning.clean_inventory(m.raw_inventory, m.raw_images, max_lookup_rows=0)
+    assert "Join" in _plan(joined)
+    assert joined.exceptAll(m.clean_inventory).count() == 0 and m.clean_inventory.exceptAll(joined).count() == 0
