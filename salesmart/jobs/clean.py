@@ -329,6 +329,19 @@ def return_status_negation_audit(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
+def percent_rule_strict_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw discount-percent text: its value by the default rule and by the strict rule.
+
+    The default rule matches number words as substrings ('sixteen' reads as 6) and range-
+    checks only plain numbers; the strict rule accepts a number word only as the whole
+    value and range-checks every branch. Counted after removing exact repeat rows.
+    """
+    unique = dedup_exact(MartInputs(spark, base_dir).raw_discounts.select(*DISCOUNT_COLUMNS))
+    return unique.groupBy(F.col("Discount_Percent").alias("raw_value")).agg(F.count(F.lit(1)).alias("rows")) \
+        .select("raw_value", parse_percent("raw_value").alias("default_value"),
+                parse_percent("raw_value", strict=True).alias("strict_value"), "rows")
+
+
 def keyword_rule_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products whose keyword category differs between substring and whole-word matching.
 

@@ -8,6 +8,8 @@ are common table expressions that the statements share.
 
 from __future__ import annotations
 
+from salesmart.functions import rules
+
 # Plain decimal and integer text, as the Spark rules accept them.
 _DEC = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
 _INT = "'[+-]?[0-9]+'"
@@ -52,9 +54,7 @@ def _band(expr: str) -> str:
 
 
 def _percent(expr: str) -> str:
-    words = [("fifteen", 15), ("ten", 10), ("twenty", 20), ("hundred", 100), ("zero", 0),
-             ("nine", 9), ("eight", 8), ("seven", 7), ("six", 6), ("five", 5), ("four", 4),
-             ("three", 3), ("two", 2), ("one", 1)]
+    words = rules.NUMBER_WORDS
     branches = " ".join(f"WHEN contains(lower({expr}), '{w}') THEN {float(n)}" for w, n in words)
     plain = _num(expr)
     return (f"CASE {branches} "
@@ -117,27 +117,9 @@ clean_discounts AS (
     FROM clean_discounts_unique
 )"""
 
-_KEYWORDS = [
-    ("Intake & Exhaust", ["turbo", "intercooler", "downpipe", "exhaust", "cat-back", "header",
-                          "muffler", "intake", "air filter", "cold air"]),
-    ("Transmission & Drivetrain", ["clutch", "flywheel", "gear", "transmission", "drivetrain", "lsd",
-                                   "differential"]),
-    ("Suspension & Handling", ["suspension", "coilover", "spring", "damper", "shock", "camber",
-                               "control arm", "bushing"]),
-    ("Brakes & Rotors", ["brake", "rotor", "caliper", "pad", "line"]),
-    ("Wheels & Tires", ["wheel", "rim", "lug", "spacer", "tire"]),
-    ("Cooling", ["radiator", "oil cooler", "coolant", "thermostat"]),
-    ("Electronics", ["ecu", "boost controller", "gauge", "wideband", "sensor", "electronic"]),
-    ("Exterior & Aerodynamics", ["aero", "diffuser", "lip", "spoiler", "splitter", "canard", "body kit",
-                                 "fender", "bumper"]),
-    ("Fuel System", ["fuel pump", "injector", "rail", "regulator"]),
-    ("Maintenance", [" filter", "oil", "spark plug"]),
-]
-
-
 def _keyword_case(name: str) -> str:
     whens = []
-    for category, words in _KEYWORDS:
+    for category, words in rules.CATEGORY_KEYWORDS:
         cond = " OR ".join(f"contains(lower({name}), '{w}')" for w in words)
         whens.append(f"WHEN {cond} THEN '{category}'")
     return "CASE " + " ".join(whens) + " ELSE 'Uncategorized' END"

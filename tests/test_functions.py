@@ -150,3 +150,9 @@ def test_lookup_by_category_and_zero_to_null(spark):
     kept = _apply(spark, ["Misc"], lambda c: fn.lookup_by_category(c, images, F.lit("old")))
     assert kept == ["old"]
     assert _apply(spark, ["0", "0.0", "-5", "x"], fn.zero_to_null) == [None, None, Decimal("-5.0000"), None]
+
+
+def test_strict_percent_rule(spark):
+    values = ["Fifteen", "sixteen", "none", "150%", "150,5", "7,5", "101", "ten"]
+    got = _apply(spark, values, lambda c: fn.parse_percent(c, strict=True))
+    assert got == [15.0, None, None, None, None, 7.5, None, 10.0]
