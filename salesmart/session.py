@@ -37,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "salesmart",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder, as named by ``spark.checkpoint.dir``.
 
+    A checkpoint folder set on the SparkContext directly is used as well.
+
     Checkpoints, published tables and streaming progress all live below it. When the
     setting is missing on a local session (as in tests), a fresh temporary folder is
     taken and registered; on a cluster a missing setting is an error, because a
@@ -53,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="salesmart-")

@@ -96,3 +96,10 @@ def test_reports_reuse_the_fact_only_while_inputs_are_unchanged(spark, tiny_dir)
     changed = MartInputs(spark, folder)
     assert not any("salesmart-tables" in f for f in changed.fact.inputFiles())
     assert changed.fact.count() < built.count()
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from salesmart.session import shared_dir
+
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert shared_dir(spark) == configured.rstrip("/")

@@ -100,3 +100,18 @@ def test_large_picture_lookup_falls_back_to_a_join(spark, tiny_dir):
     joined = cleaning.clean_inventory(m.raw_inventory, m.raw_images, max_lookup_rows=0)
     assert "Join" in _plan(joined)
     assert joined.exceptAll(m.clean_inventory).count() == 0 and m.clean_inventory.exceptAll(joined).count() == 0
+
+
+def test_top_products_limit_each_year_before_the_shuffle(spark, tiny_dir):
+    from salesmart.jobs.reports import top_products_by_revenue_per_year
+
+    df = top_products_by_revenue_per_year(spark, tiny_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_distinct_orders_aggregate_partially_before_exchange(spark, tiny_dir):
+    agg = kpis.aggregate_kpis(MartInputs(spark, tiny_dir).fact, kpis.YEAR)
+    plan = agg._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") >= 3
