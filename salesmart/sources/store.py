@@ -140,3 +140,42 @@ def export_dataset(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     else:
         writer.format(fmt).save(path)
     return path
+
+
+_BATCH_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+])
+
+
+def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Append one micro-batch's rows to table ``name`` exactly once.
+
+    A batch replayed after a failure finds its commit record and adds nothing; a failed
+    attempt leaves an uncommitted folder that readers ignore.
+    """
+    spark = df.sparkSession
+    log = f"{root}/{name}/_batches"
+    try:
+        done = spark.read.schema(_BATCH_SCHEMA).json(f"{log}/*").where(F.col("batch_id") == batch_id).limit(1).count()
+    except Exception:
+        done = 0
+    if done:
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{root}/{name}/data/batch={batch_id:012d}/attempt={attempt}")
+    spark.createDataFrame([(batch_id, attempt)], _BATCH_SCHEMA).coalesce(1).write.mode("errorifexists") \
+        .json(f"{log}/{batch_id:012d}-{attempt}")
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All committed batches of an appended table (one committed attempt per batch)."""
+    try:
+        commits = spark.read.schema(_BATCH_SCHEMA).json(f"{root}/{name}/_batches/*") \
+            .groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
+    except Exception:
+        commits = []
+    paths = [f"{root}/{name}/data/batch={r.batch_id:012d}/attempt={r.attempt}" for r in commits]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
