@@ -231,3 +231,40 @@ def slice_by_calendar(fact: DataFrame, calendar: DataFrame, selection: Column,
     """Fact rows whose date is selected on the calendar (e.g. one year)."""
     days = calendar.where(selection).select(F.col("Date").alias("_sel_date"))
     return fact.join(F.broadcast(days), fact[date_col] == days["_sel_date"], "left_semi")
+
+
+# The dashboard measures by name, each as an aggregate over rows carrying ``add_kpi_inputs``.
+_SUMS = {
+    "total_revenue": lambda: F.sum("_rev").cast(MONEY),
+    "total_profit": lambda: F.sum("_profit").cast(MONEY),
+    "total_units_sold": lambda: F.sum("Units_Sold").cast("bigint"),
+    "total_orders": lambda: distinct_orders(),
+    "min_sku_margin": lambda: F.min("_contribution").cast(MONEY),
+    "max_sku_margin": lambda: F.max("_contribution").cast(MONEY),
+}
+_RATIOS = {
+    "realized_price": lambda: ratio(F.sum("_rev"), F.sum("_list")),
+    "average_order_value": lambda: ratio(F.sum("_rev"), distinct_orders()),
+    "sku_margin_spread": lambda: ratio(F.max("_contribution") - F.min("_contribution"), F.max("_contribution")),
+}
+_PRIOR = {"revenue_ly": "revenue", "revenue_yoy": "revenue", "profit_ly": "profit", "profit_yoy": "profit"}
+MEASURE_NAMES: tuple[str, ...] = (*_SUMS, *_RATIOS, *_PRIOR)
+
+
+def measure(fact: DataFrame, name: str, by: Sequence[str] = (), grain: Grain | str = YEAR) -> DataFrame:
+    """One dashboard measure of the fact, per ``by`` (an empty ``by`` gives the grand total).
+
+    Sums, counts, extremes and ratios aggregate the rows of each group. The prior-period
+    measures (``revenue_ly``, ``revenue_yoy``, ``profit_ly``, ``profit_yoy``) need a period:
+    they are computed per ``grain`` and ``by`` against the same period a year earlier.
+    """
+    rows = add_kpi_inputs(fact)
+    if name in _SUMS or name in _RATIOS:
+        agg = (_SUMS.get(name) or _RATIOS[name])()
+        return rows.groupBy(*by).agg(agg.alias(name))
+    if name in _PRIOR:
+        grain = GRAINS[grain] if isinstance(grain, str) else grain
+        groups = [g for g in by if g not in grain.keys]
+        report = kpi_report(fact, grain, groups)
+        return report.select(*grain.keys, *groups, name)
+    raise ValueError(f"unknown measure {name}; known: {', '.join(MEASURE_NAMES)}")

@@ -166,3 +166,19 @@ def test_duplicate_product_doubles_fact_rows(spark):
     sales = cleaning.clean_sales(sales_rows(spark, [("O1", "p1", "2022-01-01", "Retail", "1", "5")]))
     disc = policies(spark, [("2022-01", "Retail", "5", "15", "10", None, "2021-12-01")])
     assert fact.build_sales_fact(sales, disc, inv).count() == 2
+
+
+def test_named_measures_agree_with_the_report(golden):
+    report = {r.year: r for r in kpis.kpi_report(golden, "year").collect()}
+    pairs = {"total_revenue": "revenue", "total_profit": "profit", "total_units_sold": "units",
+             "total_orders": "orders", "realized_price": "realized_price", "average_order_value": "aov",
+             "min_sku_margin": "min_margin", "max_sku_margin": "max_margin", "sku_margin_spread": "margin_spread",
+             "revenue_yoy": "revenue_yoy", "profit_ly": "profit_ly"}
+    for name, column in pairs.items():
+        got = {r.year: r[name] for r in kpis.measure(golden, name, ["year"]).collect()}
+        for year, value in got.items():
+            expected = report[year][column]
+            assert (round(value, 9) if isinstance(value, float) else value) == \
+                (round(expected, 9) if isinstance(expected, float) else expected), (name, year)
+    total = kpis.measure(golden, "total_revenue").first()[0]
+    assert total == Decimal("885")
