@@ -50,14 +50,14 @@ def test_rollup_totals_are_computed_from_rows(spark, tiny_dir):
 
 def test_core_plans_stay_in_the_jvm(spark, tiny_dir):
     m = MartInputs(spark, tiny_dir)
-    for df in (m.clean_sales, m.clean_inventory, m.fact, kpis.kpi_report(m.fact, "year")):
+    for df in (m.clean_sales, m.clean_inventory, m.built_fact(), kpis.kpi_report(m.built_fact(), "year")):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_policy_lookup_is_broadcast(spark, tiny_dir):
-    plan = _plan(MartInputs(spark, tiny_dir).fact)
+    plan = _plan(MartInputs(spark, tiny_dir).built_fact())
     assert "BroadcastHashJoin" in plan
 
 
