@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, mixing, packing, quality, repetition, simhash, url_rules, vectors
+from salesmart.llm import language, mixing, packing, quality, repetition, simhash, suffix_tree, url_rules, vectors
 from salesmart.llm.texts import id_remainder
 
 #: Documents of at least this score count as good.
@@ -108,3 +108,12 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return (url_rules.judge_urls(pages, HOST_RULES + WILDCARD_RULES)
             .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document by single words and by the suffix tree."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    tree, words = suffix_tree.fit_tree(documents.where(id_remainder("doc_id", 7) != 2))
+    return (suffix_tree.score_texts(documents, tree, words)
+            .select("doc_id", _held_out(7, 2), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),
+                    "base_score", "score"))
