@@ -7,8 +7,9 @@ Parquet in between. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.llm import jobs, mixing, packing, quality, simhash
+from salesmart.llm import jobs, long_matches, mixing, packing, quality, simhash
 from salesmart.llm.groups import written
 
 
@@ -24,6 +25,19 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     return simhash.keep_one_of_each(documents)
 
 
+def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Cut out passages of 200 bytes that occur elsewhere; documents of which nothing is left go.
+
+    A character that a cut goes through is dropped. ``n_chars`` follows the new text.
+    """
+    rest = long_matches.remove_repeated_passages(documents, length=200)
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    rest = rest.withColumn("text", text).where("n_removed = 0 or length(text) > 0")
+    if "n_chars" in documents.columns:
+        rest = rest.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return rest.select(*documents.columns)
+
+
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Repeat documents so that languages reach their target weights; toxic ones get no weight."""
     model = jobs.domain_model(documents, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -38,6 +52,7 @@ def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 STAGES = [
     ("quality", keep_good_quality),
     ("near-duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
     ("mixing", mix_sources),
     ("packing", pack_sequences),
 ]

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, mixing, packing, quality, repetition, simhash, suffix_tree, url_rules, vectors
+from salesmart.llm import language, long_matches, mixing, packing, quality, repetition, simhash, suffix_tree, url_rules, vectors
 from salesmart.llm.texts import id_remainder
 
 #: Documents of at least this score count as good.
@@ -117,3 +117,10 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return (suffix_tree.score_texts(documents, tree, words)
             .select("doc_id", _held_out(7, 2), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return (long_matches.remove_repeated_passages(documents, length=200)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
