@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,7 +141,7 @@ def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["anchor", "n"])
 
     repeated = (texts.mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-                .select(F.shiftrightunsigned("anchor", 64 - FILTER_BITS).alias("slot")))
+                .select(F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("slot")))
     words = (repeated.groupBy(F.shiftright("slot", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow())
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
@@ -160,9 +161,9 @@ def _partial_matches(stretches: pa.Table, length: int) -> tuple[np.ndarray, np.n
 
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Spans of texts that are covered by repeated windows, from stretches sorted by anchor and id.
+    """Spans of texts that are covered by repeated windows, from stretches sorted by anchor and kind.
 
-    Equal stretches are next to each other and are repeated as a whole. One of each kind is kept
+    Rows without a stretch are settled spans, which pass through. Equal stretches are next to each other and are repeated as a whole. One of each kind is kept
     for the index, which finds shorter matches between stretches that differ.
     """
     def spans(rows: pa.Table, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
@@ -187,7 +188,13 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         rest, again = None, False  # the last row so far, and whether it equals the one before
         for batch in batches:
             table = pa.Table.from_batches([batch])
+            done = table.filter(pc.is_null(table["stretch"]))
+            if len(done):
+                yield spans(done, np.zeros(len(done), np.int64), done["size"].to_numpy()), done.slice(0, 0)
+            table = table.filter(pc.is_valid(table["stretch"]))
             table = table if rest is None else pa.concat_tables([rest, table])
+            if not len(table):
+                continue
             anchor, kind = table["anchor"].to_numpy(), table["kind"].to_numpy()
             same = np.concatenate([[again], (anchor[1:] == anchor[:-1]) & (kind[1:] == kind[:-1])])
             yield settled(table.slice(0, len(table) - 1), same[:-1], same[1:])
@@ -197,9 +204,9 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 
     def settled(table: pa.Table, before: np.ndarray, after: np.ndarray) -> tuple[pa.RecordBatch | None, pa.Table]:
         repeated = table.filter(pa.array(before | after))
-        size = np.array([len(text) for text in repeated["stretch"].to_pylist()], np.int64)
-        kinds = table.append_column("single", pa.array(~after)).filter(pa.array(~before))
-        return (spans(repeated, np.zeros_like(size), size) if len(repeated) else None), kinds
+        single = ~after & ~table["several"].to_numpy(zero_copy_only=False)
+        kinds = table.append_column("single", pa.array(single)).filter(pa.array(~before))
+        return (spans(repeated, np.zeros(len(repeated), np.int64), repeated["size"].to_numpy()) if len(repeated) else None), kinds
 
     held: list[pa.Table] = []
     for whole, kinds in kinds_of(batches):
@@ -235,16 +242,24 @@ def find_repeated_spans(documents: DataFrame, text: str = "text", length: int =
             values, k0, k1 = text_bytes(batch["text"]), batch["k0"].to_numpy(), batch["k1"].to_numpy()
             for a, b in blocks(values):
                 data, row, start, first, end, anchor = anchored(values[a:b], length)
-                slot = anchor >> np.uint64(64 - FILTER_BITS)
-                keep = (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
-                row, start, first, end, anchor = row[keep] + a, start[keep], first[keep], end[keep], anchor[keep]
-                kind, raw = RangeHashes(data).of(first, end), data.tobytes()
+                slot = anchor & np.uint64((1 << FILTER_BITS) - 1)  # low bits: anchors are small by choice
+                keep = np.flatnonzero((repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
+                kind = RangeHashes(data).of(first[keep], end[keep])
+                _, one, same, copies = np.unique(kind, return_index=True, return_inverse=True, return_counts=True)
+                # What a block holds twice is settled there; only one of each kind goes to the anchor's partition.
+                settled = keep[copies[same] > 1]
+                sent, raw = keep[one], data.tobytes()
+                rows = np.concatenate([settled, sent])
+                texts = [None] * len(settled) + [raw[x:y] for x, y in zip(first[sent].tolist(), end[sent].tolist())]
+                key = np.concatenate([k0[row[settled] + a], anchor[sent].view(np.int64)])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(k0[row]), pa.array(k1[row]), pa.array(start), pa.array(anchor.view(np.int64)), pa.array(kind.view(np.int64)),
-                    pa.array([raw[x:y] for x, y in zip(first.tolist(), end.tolist())], pa.binary()),
-                ], ["k0", "k1", "start", "anchor", "kind", "stretch"])
+                    pa.array(k0[row[rows] + a]), pa.array(k1[row[rows] + a]), pa.array(start[rows]), pa.array((end - first)[rows]), pa.array(key),
+                    pa.array(np.concatenate([np.zeros(len(settled), np.int64), kind[one].view(np.int64)])),
+                    pa.array(np.concatenate([np.ones(len(settled), bool), copies > 1])), pa.array(texts, pa.binary()),
+                ], ["k0", "k1", "start", "size", "anchor", "kind", "several", "stretch"])
 
-    found = (texts.mapInArrow(stretches, "k0 long, k1 long, start long, anchor long, kind long, stretch binary")
+    found = (texts.mapInArrow(stretches, 
+                              "k0 long, k1 long, start long, size long, anchor long, kind long, several boolean, stretch binary")
              .repartition("anchor").sortWithinPartitions("anchor", "kind")
              .mapInArrow(lambda batches: _repeated_spans(batches, length), "k0 long, k1 long, begin long, end long"))
     return found.groupBy("k0", "k1").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
