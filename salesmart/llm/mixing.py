@@ -121,7 +121,7 @@ def memberships(documents: DataFrame, model: DomainModel, text: str = "text") ->
 
 
 def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, float],
-              rounds: int = 20, tolerance: float = 1e-3) -> Column:
+              rounds: int = 12, tolerance: float = 2e-3) -> Column:
     """The rate of each row of ``members``, the memberships of a corpus, as an expression.
 
     The expected tokens of domain k, the sum of rate * tokens * pk, shall be in proportion to
