@@ -130,11 +130,18 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str, id_column:
                     pa.array([s.tobytes() for _, s in found], pa.binary()),
                 ], ["id", "label", "features", "shares"])
 
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted((str(row["id"]), row["label"], row["features"], row["shares"])
+                       for batch in batches for row in batch.to_pylist())
+        model = train([(np.frombuffer(f, np.uint32), np.frombuffer(s, np.float32)) for _, _, f, s in found],
+                      np.array([label for _, label, _, _ in found], np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
     id_type = rows.schema[id_column].dataType.simpleString()
-    found = rows.mapInArrow(bags, f"id {id_type}, label int, features binary, shares binary").collect()
-    found.sort(key=lambda row: str(row.id))
-    return train([(np.frombuffer(r.features, np.uint32), np.frombuffer(r.shares, np.float32)) for r in found],
-                 np.array([r.label for r in found], np.int64))
+    # The sample is bounded, so one task can learn from all of it; the driver gets the weights only.
+    model = (rows.mapInArrow(bags, f"id {id_type}, label int, features binary, shares binary").repartition(1)
+             .mapInArrow(learned, "weights binary, bias double").first())
+    return QualityModel(np.frombuffer(model["weights"], np.float32), model["bias"])
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text", output: str = "score") -> DataFrame:

@@ -163,7 +163,7 @@ def _level(tree: SuffixTree, grams: np.ndarray, counts: np.ndarray, context_coun
     listed, expected = total(counts), np.minimum(total(shorter), 1 - 1e-9)
     rest = size - listed
     gain = total(counts * np.log(counts / (size[owner] * shorter)))
-    gain += np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / (size * (1 - expected))), 0)
+    gain = gain + np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / (size * (1 - expected))), 0)
     chance = (counts - discount) / size[owner]
     left = 1 - total(chance)
     keep = gain > divergence * total(np.ones(len(grams)))
