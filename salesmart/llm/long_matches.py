@@ -31,7 +31,7 @@ STOP = b"\xff"
 #: Bits of the filter that tells which anchors occur more than once; false hits cost only time.
 FILTER_BITS = 26
 #: Bytes that one index covers, unless a single anchor has more.
-INDEX_BYTES = 1 << 22
+INDEX_BYTES = 1 << 21
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:

@@ -133,6 +133,8 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
     shares = [F.col(f"p{i}") for i in range(len(model.domains))]
 
     def masses(rate: Column) -> list[float]:
+        if not shares:
+            return []
         row = members.agg(*[F.sum(rate * F.col("tokens") * F.col("texts") * share) for share in shares]).first()
         return [value or 0.0 for value in row]
 
