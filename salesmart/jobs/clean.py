@@ -89,7 +89,7 @@ def quarantine_unparseable_sales(spark: SparkSession, base_dir: str) -> DataFram
     """Set aside landed sales rows without a usable date, quantity or product.
 
     The rejected rows (raw text, landing columns and reason codes) are published as
-    ``quarantined_sales``; the clean rows of all other lines as ``accepted_sales``.
+    ``quarantined_sales``; the clean rows of all other lines as ``clean_sales``.
     """
     m = MartInputs(spark, base_dir)
     sales = m.raw_sales
@@ -103,7 +103,7 @@ def quarantine_unparseable_sales(spark: SparkSession, base_dir: str) -> DataFram
     accepted = m.clean_sales.where(
         F.col("Order_Date").isNotNull() & F.col("Units_Sold").isNotNull()
         & (F.coalesce(F.trim("Product_ID"), F.lit("")) != ""))
-    replace_table(accepted, m.root, "accepted_sales")
+    replace_table(accepted, m.root, "clean_sales")
     return replace_table(quarantined, m.root, "quarantined_sales")
 
 
@@ -185,7 +185,7 @@ def product_dimension(spark: SparkSession, base_dir: str, publish: bool = True)
     """
     m = MartInputs(spark, base_dir)
     previous = None
-    if publish and current_version(spark, m.root, "product_dimension") is not None:
+    if current_version(spark, m.root, "product_dimension") is not None:
         previous = read_table(spark, m.root, "product_dimension")
     merged = merge_product_dimension(previous, m.clean_inventory)
     return replace_table(merged, m.root, "product_dimension") if publish else merged

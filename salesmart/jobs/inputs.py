@@ -13,14 +13,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions import rules
 from salesmart.plans import cleaning, fact
 from salesmart.sources import raw
 from salesmart.sources.store import current_version, read_table, tables_root
 
 
+#: Raw tables that the fact is built from.
+FACT_SOURCES = ("sales_log", "discount_log", "part_inventory", "category_images")
+
+
 def mart_root(spark: SparkSession, base_dir: str) -> str:
     """Folder of the published tables built from ``base_dir``, below the shared folder."""
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    folder = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return f"{tables_root(spark)}/{digest}"
 
 
@@ -55,6 +61,11 @@ class MartInputs:
     def clean_sales(self) -> DataFrame:
         return cleaning.clean_sales(self.raw_sales)
 
+    @cached_property
+    def typed_sales(self) -> DataFrame:
+        """Clean sales lines with the review score as given, which saves the pass over all scores."""
+        return cleaning.clean_sales_columns(self.raw_sales)
+
     @cached_property
     def clean_discounts(self) -> DataFrame:
         return cleaning.clean_discounts(self.raw_discounts)
@@ -70,30 +81,13 @@ class MartInputs:
     @cached_property
     def priced(self) -> DataFrame:
         """Fact rows with their match flags."""
-        return fact.priced_sales(self.clean_sales, self.clean_discounts, self.clean_inventory)
+        return fact.priced_sales(self.typed_sales, self.clean_discounts, self.clean_inventory)
 
     @cached_property
-    def source_fingerprint(self) -> str | None:
-        """What the fact is built from: the raw files and the library's own code.
-
-        None when the raw files cannot be checked locally; the fact is then always rebuilt.
-        """
-        parts = []
-        for name in ("sales_log", "discount_log", "part_inventory", "category_images"):
-            df = raw.scan_table(self.spark, self.base_dir, name)
-            for uri in sorted(df.inputFiles()):
-                path = uri[len("file:"):] if uri.startswith("file:") else uri
-                if "://" in path or not os.path.exists(path):
-                    return None
-                st = os.stat(path)
-                parts.append(f"{path}:{st.st_size}:{st.st_mtime_ns}")
-        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-        for folder, _, files in sorted(os.walk(package)):
-            for f in sorted(files):
-                if f.endswith(".py"):
-                    with open(os.path.join(folder, f), "rb") as fh:
-                        parts.append(hashlib.sha1(fh.read()).hexdigest())
-        return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+    def source_fingerprint(self) -> str:
+        """What the fact is built from: the files of the raw tables, and the version of the rules."""
+        files = raw.files_fingerprint(self.spark, self.base_dir, FACT_SOURCES)
+        return f"rules {rules.RULES_VERSION}, files {files}"
 
     def built_fact(self) -> DataFrame:
         """The fact computed from the raw tables."""
@@ -102,15 +96,18 @@ class MartInputs:
     @cached_property
     def fact(self) -> DataFrame:
         """The published fact when it was built from the current raw files, else built now."""
-        source = self.source_fingerprint
-        if source is not None:
-            version = current_version(self.spark, self.root, "sales_fact", source=source)
-            if version is not None:
-                stored = read_table(self.spark, self.root, "sales_fact", version=version)
-                return stored.select(*[F.col(c).cast(fact.FACT_TYPES[c]).alias(c) for c in fact.FACT_COLUMNS])
+        version = current_version(self.spark, self.root, "sales_fact", source=self.source_fingerprint)
+        if version is not None:
+            stored = read_table(self.spark, self.root, "sales_fact", version=version)
+            return stored.select(*[F.col(c).cast(fact.FACT_TYPES[c]).alias(c) for c in fact.FACT_COLUMNS])
         return self.built_fact()
 
     @cached_property
     def dated_sales(self) -> DataFrame:
-        """Clean sales lines with a usable order date."""
-        return self.clean_sales.where(self.clean_sales["Order_Date"].isNotNull())
+        """Sales lines with a usable order date; review scores are as given."""
+        return self.typed_sales.where(F.col("Order_Date").isNotNull())
+
+    @cached_property
+    def scored_sales(self) -> DataFrame:
+        """As ``dated_sales``, with missing review scores filled in."""
+        return self.clean_sales.where(F.col("Order_Date").isNotNull())

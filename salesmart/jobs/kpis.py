@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.jobs import reference_sql as ref
@@ -19,11 +21,23 @@ def yearly_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def kpi_for_year(fact: DataFrame, year: int) -> DataFrame:
     """The yearly KPI row of one selected year, its prior-year values still from the year before.
 
-    The selection applies to the finished yearly table, after the prior-year lookup, so
-    selecting a year never hides the year before it. One pass over the fact builds the
-    small yearly table; a year outside the fact's span has no row.
+    Only these two years are read from a fact partitioned by year. A year outside the fact's
+    span has no row.
     """
-    return kpis.kpi_report(fact, "year").where(F.col("year") == year)
+    last = fact.agg(F.max("year")).first()[0]
+    two_years = fact.where(F.col("year").isin(year - 1, year))
+    return kpis.kpi_report(two_years, "year", last_year=last).where(F.col("year") == year)
+
+
+def first_quarter_2024(day: Column) -> Column:
+    """The dashboard's default selection."""
+    return (F.year(day) == 2024) & (F.quarter(day) == 1)
+
+
+def dashboard_for_selected_period(spark: SparkSession, base_dir: str,
+                                  selected: Callable[[Column], Column] = first_quarter_2024) -> DataFrame:
+    """KPIs per category and in total for any set of days, against the same days a year earlier."""
+    return kpis.selected_period_report(MartInputs(spark, base_dir).fact, selected)
 
 
 def kpi_for_selected_year(spark: SparkSession, base_dir: str, year: int = 2022) -> DataFrame:

@@ -11,7 +11,6 @@ from salesmart.jobs import reference_sql as ref
 from salesmart.jobs.clean import product_dimension
 from salesmart.jobs.inputs import MartInputs
 from salesmart.operators import kpis
-from salesmart.operators.joins import PRODUCT_BROADCAST_MAX_ROWS, checked_broadcast
 
 
 def top_products_by_revenue_per_year(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -110,7 +109,7 @@ def discontinued_products_still_selling(spark: SparkSession, base_dir: str) -> D
     stopped = dim.where((F.col("Discontinued") == "True") & F.col("Last_Updated").isNotNull()).select(
         F.col("Product_ID").alias("_dim_id"), text_key("Product_ID").alias("_key"), "Last_Updated")
     sales = m.fact.select(text_key("Product_ID").alias("_key"), "Date", "Units_Sold")
-    joined = sales.join(checked_broadcast(stopped, PRODUCT_BROADCAST_MAX_ROWS), "_key") \
+    joined = sales.join(stopped, "_key") \
         .where(F.col("Date") > F.col("Last_Updated"))
     return joined.groupBy("_dim_id", "Last_Updated").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -141,7 +140,7 @@ def shipping_cost_by_country_month(spark: SparkSession, base_dir: str) -> DataFr
 
 def agent_activity_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, lines, units and mean review score per sales agent and year."""
-    s = MartInputs(spark, base_dir).dated_sales.withColumn("_order_key", text_key("Order_ID"))
+    s = MartInputs(spark, base_dir).scored_sales.withColumn("_order_key", text_key("Order_ID"))
     return s.groupBy(F.year("Order_Date").alias("year"), "Agent").agg(
         kpis.distinct_orders().alias("orders"),
         F.count(F.lit(1)).alias("lines"),
@@ -201,10 +200,11 @@ def order_size_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_score_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean cleaned review score per product category and year."""
     m = MartInputs(spark, base_dir)
-    s = m.dated_sales.select(F.year("Order_Date").alias("year"), "Review_Score",
+    s = m.scored_sales.select(
+        F.year("Order_Date").alias("year"), "Review_Score",
                              text_key("Product_ID").alias("_key"))
     products = m.clean_inventory.select(text_key("Product_ID").alias("_key"), "Category")
-    joined = s.join(checked_broadcast(products, PRODUCT_BROADCAST_MAX_ROWS, count_first=True), "_key", "left")
+    joined = s.join(products, "_key", "left")
     return joined.groupBy("year", "Category").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("Review_Score").alias("scored"),

@@ -1,9 +1,7 @@
-"""Joins that keep the sales rows whole.
+"""Tables computed once, and join conditions.
 
-The large side is never broadcast. A small side is broadcast only after its row count has
-been measured on a materialized copy; beyond the bound the join falls back to a shuffle
-join, where adaptive execution splits partitions of hot keys (one product or one customer
-type can carry a large share of all sales lines).
+Joins are left to Spark: it broadcasts a side whose measured bytes are small, and splits the
+partitions of hot keys (one product or one customer type can carry a large share of all lines).
 """
 
 from __future__ import annotations
@@ -12,14 +10,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from salesmart.session import shared_dir
 
-# Row bounds below which a measured small side is broadcast.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
-PRODUCT_BROADCAST_MAX_ROWS = 1_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and read it back.
@@ -34,38 +27,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS,
-                      count_first: bool = False) -> DataFrame:
-    """Mark ``small`` for broadcast only if it has at most ``max_rows`` rows.
-
-    By default ``small`` is written once and counted from the written files, which suits
-    aggregates (small by construction, costly to compute twice). With ``count_first`` the
-    rows are counted up to the bound first, stopping early, and only a side within the
-    bound is written; this suits projections of tables that grow with the data, which
-    beyond the bound are joined by a shuffle without being written.
-    """
-    if count_first:
-        if small.limit(max_rows + 1).count() > max_rows:
-            return small
-        return F.broadcast(materialize(small))
-    small = materialize(small)
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def small_lookup_map(df: DataFrame, key: str, value: str,
-                     max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> dict | None:
-    """A lookup table as a Python dict when it has at most ``max_rows`` rows, else None.
-
-    For tiny, bounded tables (such as category pictures) whose values are best inlined
-    into a column expression; the caller joins instead when None comes back.
-    """
-    rows = df.select(key, value).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return {r[0]: r[1] for r in rows if r[0] is not None}
-
-
 def null_safe_condition(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column | None:
     """Join condition equating ``columns`` of both sides, NULL matching NULL."""
     cond = None

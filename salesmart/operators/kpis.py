@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -34,13 +35,17 @@ KPI_COLUMNS: tuple[str, ...] = (
 
 
 def add_kpi_inputs(fact: DataFrame, revenue: str = "Discount_revenue", list_revenue: str = "revenue",
-                   cost: str = "total_cost") -> DataFrame:
-    """Add the per-row measure inputs ``_rev``, ``_profit``, ``_list``, ``_contribution``, ``_order_key``."""
+                   cost: str = "total_cost", discount: str | None = "Applied_Discount") -> DataFrame:
+    """Add the per-row measure inputs ``_rev``, ``_profit``, ``_list``, ``_contribution``, ``_order_key``.
+
+    Without ``discount`` the unit contribution is at list price.
+    """
+    rate = discount if discount else F.lit(0).cast("decimal(11,6)")
     return fact.withColumns({
         "_rev": F.col(revenue).cast(MONEY),
         "_profit": (F.col(revenue) - F.col(cost)).cast(MONEY),
         "_list": F.col(list_revenue),
-        "_contribution": unit_contribution("Sale_Price", "Applied_Discount", "Cost_Price"),
+        "_contribution": unit_contribution("Sale_Price", rate, "Cost_Price"),
         "_order_key": text_key("Order_ID"),
     })
 
@@ -190,6 +195,46 @@ def kpi_report(fact: DataFrame, grain: Grain | str = YEAR, groups: Sequence[str]
     )
 
 
+# Inputs of the KPIs after discount and at list price.
+REVENUE_BASES: dict[str, dict[str, str | None]] = {
+    "net": {"revenue": "Discount_revenue"},
+    "gross": {"revenue": "revenue", "discount": None},
+}
+
+
+def selected_period_report(fact: DataFrame, selected: Callable[[Column], Column], group: str = "Category",
+                           image: str = "Image_URL", list_revenue: str = "revenue") -> DataFrame:
+    """All dashboard KPIs over the selected days, per group and in total, on each revenue basis.
+
+    ``selected`` tells of a date whether it is chosen (by years, quarters, ranges ...). The
+    ``_ly`` measures cover the same days a year earlier, chosen or not; 28 February stands in for
+    29 February, once. ``level`` is 0 for groups and 1 for the total, which is computed from rows.
+    """
+    next_year = F.add_months("Date", 12)
+    following = F.filter(F.array(next_year, F.date_add(next_year, 1)), lambda day: F.add_months(day, -12) == F.col("Date"))
+    periods = {"now": selected(F.col("Date")), "before": F.exists(following, selected)}
+
+    def totals(basis: str, period: str) -> DataFrame:
+        rows = add_kpi_inputs(fact.where(periods[period]), list_revenue=list_revenue, **REVENUE_BASES[basis])
+        return rows.rollup(group).agg(*base_measures(), F.min(image).alias("image"),
+                                      F.grouping_id().cast("int").alias("level")).withColumn("revenue_basis", F.lit(basis))
+
+    reports = []
+    for basis in REVENUE_BASES:
+        now, before = totals(basis, "now").alias("a"), totals(basis, "before").alias("p")
+        same = (F.col("a.level") == F.col("p.level")) & F.col(f"a.{group}").eqNullSafe(F.col(f"p.{group}"))
+        either = lambda name: F.coalesce(f"a.{name}", f"p.{name}").alias(name)
+        joined = now.join(before, same, "full").select(
+            either("revenue_basis"), either("level"), either(group), F.least("a.image", "p.image").alias(image),
+            *[f"a.{name}" for name in ("revenue", "profit", "units", "orders", "list_revenue", "min_margin", "max_margin")],
+            F.col("p.revenue").alias("revenue_ly"), F.col("p.profit").alias("profit_ly"))
+        reports.append(joined)
+    both = with_ratios(reduce(DataFrame.unionByName, reports)).withColumns({
+        image: F.when(F.col("level") == 0, F.col(image)),
+        "revenue_yoy": growth(F.col("revenue"), F.col("revenue_ly")), "profit_yoy": growth(F.col("profit"), F.col("profit_ly"))})
+    return both.select("revenue_basis", "level", group, image, *KPI_COLUMNS)
+
+
 def kpi_rollup(fact: DataFrame, outer: str = "year", inner: str = "Category") -> DataFrame:
     """Revenue, profit, units, orders and AOV per (outer, inner), per outer and overall.
 
@@ -226,13 +271,6 @@ def build_calendar(fact: DataFrame, date_col: str = "Date") -> DataFrame:
     )
 
 
-def slice_by_calendar(fact: DataFrame, calendar: DataFrame, selection: Column,
-                      date_col: str = "Date") -> DataFrame:
-    """Fact rows whose date is selected on the calendar (e.g. one year)."""
-    days = calendar.where(selection).select(F.col("Date").alias("_sel_date"))
-    return fact.join(F.broadcast(days), fact[date_col] == days["_sel_date"], "left_semi")
-
-
 # The dashboard measures by name, each as an aggregate over rows carrying ``add_kpi_inputs``.
 _SUMS = {
     "total_revenue": lambda: F.sum("_rev").cast(MONEY),

@@ -8,10 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import (
-    LOOKUP_BROADCAST_MAX_ROWS, PRODUCT_BROADCAST_MAX_ROWS, checked_broadcast,
-)
-
 
 def project_rename(df: DataFrame, mapping: Mapping[str, Column | str], keep_all: bool = False) -> DataFrame:
     """Select (and rename) columns: output name -> column or input name; ``keep_all`` extends ``*``."""
@@ -31,23 +27,18 @@ def sort_dataset(df: DataFrame, keys: Sequence[str] = ("Date", "Order_ID")) -> D
 
 
 def join_monthly_policy(sales: DataFrame, policies: DataFrame,
-                        keys: Sequence[str] = ("_month", "_cat_key"),
-                        max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+                        keys: Sequence[str] = ("_month", "_cat_key")) -> DataFrame:
     """Left join sales to the policy of their month and customer category.
 
-    Not an as-of join: a month without a policy inherits nothing. The policy table is one
-    row per month and category, so it is broadcast after a size check.
+    Not an as-of join: a month without a policy inherits nothing.
     """
-    return sales.join(checked_broadcast(policies, max_rows), list(keys), "left")
+    return sales.join(policies, list(keys), "left")
 
 
-def enrich_products(sales: DataFrame, products: DataFrame, key: str = "_prod_key",
-                    max_rows: int = PRODUCT_BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich_products(sales: DataFrame, products: DataFrame, key: str = "_prod_key") -> DataFrame:
     """Left join sales to every product row with their product key.
 
     A product listed twice gives two rows; an unknown product keeps the sale with NULL
-    product columns. The products are counted up to ``max_rows`` first and broadcast only
-    within that bound; a larger product table is joined by a shuffle in which adaptive
-    execution splits the partitions of hot products.
+    product columns.
     """
-    return sales.join(checked_broadcast(products, max_rows, count_first=True), key, "left")
+    return sales.join(products, key, "left")

@@ -19,7 +19,6 @@ from salesmart.functions import (
     range_start_year, repair_dates, text_key, trim_spaces, zero_to_null,
 )
 from salesmart.operators.dedup import dedup_exact
-from salesmart.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, checked_broadcast, small_lookup_map
 from salesmart.sources.raw import DISCOUNT_COLUMNS
 from salesmart.sources.store import add_column_if_missing
 
@@ -83,22 +82,20 @@ def review_score_means(sales: DataFrame) -> DataFrame:
     return sums.select("_type_key", (F.col("_score_sum") / F.col("_score_n")).alias("_type_mean"))
 
 
-def impute_scores(cleaned: DataFrame, means: DataFrame,
-                  max_lookup_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+def impute_scores(cleaned: DataFrame, means: DataFrame) -> DataFrame:
     """Fill a NULL raw score with its customer type's mean; unparseable text stays NULL."""
-    joined = cleaned.join(checked_broadcast(means, max_lookup_rows), "_type_key", "left")
+    joined = cleaned.join(means, "_type_key", "left")
     filled = F.when(F.col("_score_missing"), F.col("_type_mean")).otherwise(F.col("Review_Score"))
     return joined.withColumn("Review_Score", filled)
 
 
-def clean_sales(sales: DataFrame, max_lookup_rows: int = LOOKUP_BROADCAST_MAX_ROWS,
-                keep: Sequence[str] = ()) -> DataFrame:
+def clean_sales(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean and type the landed sales log (one output row per input row).
 
     ``keep`` names extra input columns to carry through unchanged.
     """
     cleaned = clean_sales_columns(sales, keep)
-    imputed = impute_scores(cleaned, review_score_means(sales), max_lookup_rows)
+    imputed = impute_scores(cleaned, review_score_means(sales))
     return imputed.select(*CLEAN_SALES_COLUMNS, *keep)
 
 
@@ -149,24 +146,13 @@ def clean_inventory_columns(inventory: DataFrame) -> DataFrame:
     )
 
 
-def clean_inventory(inventory: DataFrame, images: DataFrame,
-                    max_lookup_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+def clean_inventory(inventory: DataFrame, images: DataFrame) -> DataFrame:
     """Rebuild the clean product table: one row per inventory row, picture link added.
 
     The picture column is added when the table lacks it, then filled from the category
     lookup; a category without a picture keeps the value it had (NULL on a fresh build).
-    The lookup is tiny, so it is inlined as a map expression and the rebuild stays a single
-    projection of the inventory scan, with no join or shuffle; a lookup beyond
-    ``max_lookup_rows`` is joined instead.
     """
     products = add_column_if_missing(clean_inventory_columns(inventory), "Image_URL")
-    lookup = category_image_lookup(images)
-    mapping = small_lookup_map(lookup, "_cat_key", "Image_URL", max_lookup_rows)
-    if mapping is not None:
-        pairs = [F.lit(x) for kv in sorted(mapping.items()) for x in kv]
-        looked_up = F.try_element_at(F.create_map(*pairs), text_key("Category")) if pairs else F.lit(None)
-        return products.withColumn("Image_URL", F.coalesce(looked_up, F.col("Image_URL"))) \
-            .select(*CLEAN_INVENTORY_COLUMNS)
-    joined = products.withColumn("_cat_key", text_key("Category")).join(
-        lookup.withColumnRenamed("Image_URL", "_looked_up_url"), "_cat_key", "left")
+    lookup = category_image_lookup(images).withColumnRenamed("Image_URL", "_looked_up_url")
+    joined = products.withColumn("_cat_key", text_key("Category")).join(lookup, "_cat_key", "left")
     return joined.withColumn("Image_URL", F.coalesce("_looked_up_url", "Image_URL")).select(*CLEAN_INVENTORY_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import (
@@ -13,7 +13,6 @@ from salesmart.functions import (
 )
 from salesmart.functions import rules
 from salesmart.operators.dedup import latest_per_key
-from salesmart.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, PRODUCT_BROADCAST_MAX_ROWS
 from salesmart.operators.relational import enrich_products, join_monthly_policy
 
 FACT_COLUMNS: tuple[str, ...] = (
@@ -46,16 +45,16 @@ def effective_policies(clean_discounts: DataFrame, low_max: str = rules.BAND_LOW
     standard, minimum and maximum, in that order. Categories compare ignoring case and
     trailing spaces and show their smallest spelling. ``_cat_key`` is kept for joining.
     """
-    keyed = clean_discounts.withColumn("_cat_key", text_key("Customer_Category"))
-    spelled = keyed.groupBy("Effective_Month", "_cat_key").agg(
-        F.min("Customer_Category").alias("_shown"))
+    cell = Window.partitionBy("Effective_Month", "_cat_key")
+    keyed = clean_discounts.withColumn("_cat_key", text_key("Customer_Category")) \
+        .withColumn("_shown", F.min("Customer_Category").over(cell))
     latest = latest_per_key(
         keyed, ["Effective_Month", "_cat_key"],
         [F.col("Date_Approved").desc_nulls_last(), F.col("Promo_Discount").desc_nulls_last(),
          F.col("Standard_Discount").desc_nulls_last(), F.col("Min_Discount").desc_nulls_last(),
          F.col("Max_Discount").desc_nulls_last()],
     )
-    rates = latest.join(spelled, ["Effective_Month", "_cat_key"]).select(
+    rates = latest.select(
         "Effective_Month",
         F.col("_shown").alias("Customer_Category"),
         normalize_rate("Min_Discount").alias("Min_Rate"),
@@ -73,15 +72,11 @@ def effective_policies(clean_discounts: DataFrame, low_max: str = rules.BAND_LOW
 
 def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inventory: DataFrame,
                  years: Iterable[int] = rules.FACT_YEARS, low_max: str = rules.BAND_LOW_MAX,
-                 medium_max: str = rules.BAND_MEDIUM_MAX,
-                 max_policy_rows: int = LOOKUP_BROADCAST_MAX_ROWS,
-                 max_product_rows: int = PRODUCT_BROADCAST_MAX_ROWS) -> DataFrame:
+                 medium_max: str = rules.BAND_MEDIUM_MAX) -> DataFrame:
     """Fact rows with two match flags, ``_policy_found`` and ``_product_found``.
 
     Sales keep their rows through both left joins; a product id listed twice gives two
-    fact rows. The policy table is broadcast after a size check. The product table is
-    broadcast when measured small, else joined by a shuffle in which adaptive execution
-    splits the partitions of hot products.
+    fact rows. The review score is not read, so the sales may come without its imputation.
     """
     sales = clean_sales.where(in_years("Order_Date", years)).select(
         "Order_ID", "Product_ID", "Order_Date", "Customer_Type", "Country", "Units_Sold",
@@ -97,8 +92,8 @@ def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inven
         F.col("Sales_Price_USD").alias("Sale_Price"), F.col("Cost_Price_USD").alias("Cost_Price"),
         "Image_URL", F.lit(True).alias("_product_found"))
 
-    with_policy = join_monthly_policy(sales, policies, max_rows=max_policy_rows)
-    with_product = enrich_products(with_policy, products, max_rows=max_product_rows)
+    with_policy = join_monthly_policy(sales, policies)
+    with_product = enrich_products(with_policy, products)
     money = line_financials("Sale_Price", "Cost_Price", "Units_Sold")
     parts = date_parts("Order_Date")
     revenue = money["revenue"]

@@ -6,8 +6,8 @@ never with type inference, so that '007', ' 3 ' and '3.0' reach the cleaning rul
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,53 +79,23 @@ def scan_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def _input_fingerprint(df: DataFrame) -> tuple | None:
-    """Paths, sizes and modification times of a scan's files, when they can be checked locally."""
-    fingerprint = []
-    for uri in sorted(df.inputFiles()):
-        path = uri[len("file:"):] if uri.startswith("file:") else uri
-        if "://" in path or not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        fingerprint.append((path, st.st_size, st.st_mtime_ns))
-    return (df.sparkSession.sparkContext.applicationId, tuple(fingerprint))
+def files_fingerprint(spark: SparkSession, base_dir: str, names: Sequence[str]) -> str:
+    """A digest of the paths, sizes and modification times of the tables' files.
 
-
-# Spread copies of small inputs made in this session, by input fingerprint.
-_SPREAD_COPIES: dict[tuple, DataFrame] = {}
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer partitions than the session's parallelism.
-
-    A large landed table arrives as many files and row groups and is read in parallel
-    as it is; a small one written as a single row group would otherwise run every
-    per-row cleaning rule in one task. Only the latter pays for a (small) shuffle.
-
-    Rows are spread by their position in the scan rather than by content, so identical
-    copies of a row do not pile up in one task, and no sort is needed to keep the
-    spread repeatable when a task is retried. The spread rows are written to the shared
-    folder and read back: filters of later steps would otherwise be pushed below the
-    shuffle, back into the single scan task. Jobs of one session reading the same
-    unchanged files share one spread copy.
+    Spark lists the files, so this works on any storage, and no file is opened.
     """
-    from salesmart.operators.joins import materialize
-
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    key = _input_fingerprint(df)
-    if key is not None and key in _SPREAD_COPIES:
-        return _SPREAD_COPIES[key]
-    spread = df.withColumn("_scan_position", F.monotonically_increasing_id())
-    copy = materialize(spread.repartition(parallelism, "_scan_position").drop("_scan_position"))
-    if key is not None:
-        _SPREAD_COPIES[key] = copy
-    return copy
+    files = [
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load(f"{base_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime")
+        for name in names
+    ]
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
+    row = reduce(DataFrame.union, files).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).first()
+    return f"{row['n']}:{row['digest']}"
 
 
 def read_sales_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_input(scan_table(spark, base_dir, "sales_log"))
+    return scan_table(spark, base_dir, "sales_log")
 
 
 def read_discount_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,20 @@ def new_version_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
+def _records(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """Commit records below ``path``; none if nothing was committed yet.
+
+    Only a missing path means that. A log that cannot be read raises, so that a storage
+    failure is never taken for an empty table.
+    """
+    try:
+        return spark.read.schema(schema).json(f"{path}/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def publish_table(df: DataFrame, root: str, name: str,
                   partition_by: Sequence[str] = (), source: str | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and commit it; returns the data path.
@@ -59,10 +74,7 @@ def current_version(spark: SparkSession, root: str, name: str, source: str | Non
 
     With ``source``, the newest version only counts if it was built from that source.
     """
-    try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{name}/_commits/*")
-    except Exception:
-        return None
+    commits = _records(spark, _COMMIT_SCHEMA, f"{root}/{name}/_commits")
     row = commits.orderBy(F.col("version").desc()).select("version", "source").first()
     if row is None or (source is not None and row["source"] != source):
         return None
@@ -86,8 +98,8 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: Sequence[st
     Reading the written files back cuts the lineage, so later steps start from storage
     and a lost executor costs only the work after the write.
     """
-    publish_table(df, root, name, partition_by, source)
-    out = read_table(df.sparkSession, root, name)
+    path = publish_table(df, root, name, partition_by, source)
+    out = df.sparkSession.read.parquet(path)
     cols = columns or df.columns
     types = dict(df.dtypes)
     return out.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
@@ -156,11 +168,7 @@ def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     """
     spark = df.sparkSession
     log = f"{root}/{name}/_batches"
-    try:
-        done = spark.read.schema(_BATCH_SCHEMA).json(f"{log}/*").where(F.col("batch_id") == batch_id).limit(1).count()
-    except Exception:
-        done = 0
-    if done:
+    if not _records(spark, _BATCH_SCHEMA, log).where(F.col("batch_id") == batch_id).isEmpty():
         return
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{root}/{name}/data/batch={batch_id:012d}/attempt={attempt}")
@@ -170,11 +178,8 @@ def append_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 
 def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """All committed batches of an appended table (one committed attempt per batch)."""
-    try:
-        commits = spark.read.schema(_BATCH_SCHEMA).json(f"{root}/{name}/_batches/*") \
-            .groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
-    except Exception:
-        commits = []
+    commits = _records(spark, _BATCH_SCHEMA, f"{root}/{name}/_batches") \
+        .groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
     paths = [f"{root}/{name}/data/batch={r.batch_id:012d}/attempt={r.attempt}" for r in commits]
     if not paths:
         return spark.createDataFrame([], schema)

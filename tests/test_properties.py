@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from salesmart.jobs.inputs import MartInputs
+from salesmart.jobs.kpis import kpi_for_year
 from salesmart.operators import kpis
 from salesmart.plans import cleaning, fact
 
@@ -74,8 +75,7 @@ def test_shuffle_join_path_gives_the_same_fact(spark, odd_dir):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = fact.priced_sales(m.clean_sales, m.clean_discounts, m.clean_inventory,
-                                     max_policy_rows=0, max_product_rows=0)
+        shuffled = fact.priced_sales(m.clean_sales, m.clean_discounts, m.clean_inventory)
         assert "SortMergeJoin" in _plan(shuffled)
         got = shuffled.collect()
     finally:
@@ -88,18 +88,26 @@ def test_adaptive_skew_handling_is_on(spark):
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
 
 
-def test_inventory_rebuild_is_one_projection(spark, tiny_dir):
+def test_inventory_rebuild_broadcasts_the_pictures(spark, tiny_dir):
     m = MartInputs(spark, tiny_dir)
-    plan = _plan(m.clean_inventory)
-    assert "Exchange" not in plan and "Join" not in plan
+    assert "BroadcastHashJoin" in _plan(m.clean_inventory)
     assert m.clean_inventory.where("Image_URL IS NOT NULL").count() > 0
+    assert m.clean_inventory.count() == m.raw_inventory.count()
 
 
-def test_large_picture_lookup_falls_back_to_a_join(spark, tiny_dir):
+def test_fact_and_plain_sales_reports_skip_the_review_means(spark, tiny_dir):
     m = MartInputs(spark, tiny_dir)
-    joined = cleaning.clean_inventory(m.raw_inventory, m.raw_images, max_lookup_rows=0)
-    assert "Join" in _plan(joined)
-    assert joined.exceptAll(m.clean_inventory).count() == 0 and m.clean_inventory.exceptAll(joined).count() == 0
+    for frame in (m.built_fact(), m.dated_sales):
+        assert "_type_mean" not in frame._jdf.queryExecution().analyzed().toString()
+
+
+def test_selected_year_reads_two_partitions(spark, tiny_dir):
+    from salesmart.jobs.sales_fact import build_sales_fact
+
+    build_sales_fact(spark, tiny_dir)
+    fact = MartInputs(spark, tiny_dir).fact
+    assert "PartitionFilters: [year" in _plan(fact.where("year IN (2021, 2022)")).replace("isnotnull(year", "year")
+    assert [r.year for r in kpi_for_year(fact, 2022).collect()] == [2022]
 
 
 def test_top_products_limit_each_year_before_the_shuffle(spark, tiny_dir):
