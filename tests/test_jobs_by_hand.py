@@ -11,14 +11,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from salesmart.jobs import approx, clean, kpis, sales_fact
+from salesmart.jobs import approx, clean, kpis, planning, sales_fact
 from salesmart.jobs.inputs import MartInputs
 from salesmart.sources import raw, store
 from salesmart.streaming import jobs as streams
 from tests.test_streaming import land, row
 
-PRODUCTS = [("P1", "Coilover Set", "Suspension & Handling", "10.00", "20.00"), ("P2", "Trailing Arm", None, "5.00", "10.00"),
-            ("P3", "Oil Filter", "Maintenance", "1.00", "2.00")]
+PRODUCTS = [("P1", "Coilover Set", "Suspension & Handling", "10.00", "20.00", "1999-02", "1", "no"),
+            ("P2", "Trailing Arm", None, "5.00", "10.00", " Universal ", None, "no"),
+            ("P3", "Oil Filter", "Maintenance", "1.00", "2.00", "2024 – Present", "0", "yes")]
+PRODUCT_KEYS = ("Product_ID", "Product_Name", "Category", "Cost_Price_USD", "Sales_Price_USD", "Year_Compatibility", "Stock_Level",
+                "Discontinued")
 SALES = [  # order, product, date, country, units
     ("O3", "P1", "2024-02-29", "Japan", "3"), ("O1", "P1", "2023-02-28", "Japan", "1"), ("O2", "P3", "2023-01-05", "Peru", "10"),
     (None, "P3", "2024-02-29", "Peru", "5"), ("O4", "", "2024-05-01", "Peru", "1"),
@@ -37,8 +40,7 @@ def folder():
     keys = ("Order_ID", "Product_ID", "Order_Date", "Country", "Units_Sold")
     write(path, "sales_log", [*raw.SALES_COLUMNS, *raw.SALES_LANDING_COLUMNS],
           [dict(zip(keys, values), Customer_Type="Retail") for values in SALES])
-    keys = ("Product_ID", "Product_Name", "Category", "Cost_Price_USD", "Sales_Price_USD")
-    write(path, "part_inventory", raw.INVENTORY_COLUMNS, [dict(zip(keys, values)) for values in PRODUCTS])
+    write(path, "part_inventory", raw.INVENTORY_COLUMNS, [dict(zip(PRODUCT_KEYS, values)) for values in PRODUCTS])
     write(path, "discount_log", raw.DISCOUNT_COLUMNS, [
         {"Effective_Month": "2024-02", "Customer_Category": "Retail", "Promo_Discount": "10", "Discount_Percent": "sixteen"},
         {"Effective_Month": "2024-03", "Customer_Category": "Retail", "Discount_Percent": "101"}])
@@ -86,6 +88,36 @@ def test_default_dashboard_equals_the_quarterly_report(spark, small_dir):
     assert {k: total[k] for k in quarter if k in total} == {k: v for k, v in quarter.items() if k in total}
 
 
+def test_revenue_bridge(spark, folder):
+    (row,) = planning.revenue_bridge_by_year(spark, folder).collect()
+    assert (row.year, float(row.revenue), float(row.revenue_ly)) == (2024, 63, 40)
+    assert row.volume_effect == pytest.approx((8 - 11) * 40 / 11)
+    assert row.price_effect == pytest.approx((18 - 20) * 3 + (1.8 - 2) * 5)
+    assert row.volume_effect + row.price_effect + row.mix_effect == pytest.approx(23)
+
+
+def test_reorder_plan(spark, folder):
+    assert planning.reorder_plan(spark, folder, "2024-06-30").count() == 0
+    (row,) = planning.reorder_plan(spark, folder, "2024-06-30", cover_days=365).collect()
+    assert (row.Product_ID, row.units_sold, row.reorder_units, float(row.reorder_cost)) == ("P1", 3, 2, 20)
+
+
+def test_vehicle_fitment(spark, folder):
+    found = sorted((r.Product_ID, r.model_year or 0, r.in_stock) for r in planning.vehicle_fitment_table(spark, folder).collect())
+    assert found == [*(("P1", year, True) for year in range(1999, 2003)), ("P2", 0, False), ("P3", 2024, False), ("P3", 2025, False)]
+
+
+def test_products_bought_together(spark, folder):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders = [("O1", "P1"), ("O1", "p3 "), ("O1", "P3"), ("o2", "P1"), ("O2", "P3"), ("O3", "P1"), ("O3", "P2"), ("O4", "P2"), (" ", "P1"), ("O4", "X")]
+    write(path, "sales_log", [*raw.SALES_COLUMNS, *raw.SALES_LANDING_COLUMNS], [{"Order_ID": o, "Product_ID": p} for o, p in orders])
+    write(path, "part_inventory", raw.INVENTORY_COLUMNS, [dict(zip(PRODUCT_KEYS, values)) for values in PRODUCTS])
+    write(path, "category_images", raw.CATEGORY_IMAGE_COLUMNS, [])
+    (row,) = planning.products_bought_together(spark, path).collect()
+    assert (row.product_a, row.product_b, row.orders_together, row.orders_a, row.orders_b) == ("P1", "P3", 2, 3, 2)
+    assert (row.lift, row.share_a, row.share_b) == (pytest.approx(2 * 4 / 6), pytest.approx(2 / 3), 1)
+
+
 def test_audits_and_preview(spark, folder):
     assert clean.inventory_preview(spark, folder).count() == 3
     conflicts = clean.keyword_rule_conflicts(spark, folder).collect()
