@@ -1,11 +1,11 @@
-"""Jobs for buyers and planners: growth effects, reorders, vehicle fitment and bundles."""
+"""Jobs for buyers and planners: growth effects, demand, reorders, vehicle fitment and bundles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions import text_key
+from salesmart.functions import rules, text_key
 from salesmart.jobs.clean import product_dimension
 from salesmart.jobs.inputs import MartInputs
 from salesmart.operators.joins import materialize
@@ -41,6 +41,36 @@ def revenue_bridge_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
                          (change - F.col("volume_effect") - F.col("price_effect")).alias("mix_effect"))
 
 
+def forecast_lines(fact: DataFrame, year: int, months: int = 6) -> DataFrame:
+    """Expected order lines per category in the first ``months`` of ``year``, from the years before.
+
+    Total lines follow a straight trend of the yearly level, times the month's season. Categories
+    share them as in the last two years: a trend for each one would follow chance in small categories.
+    """
+    counts = materialize(fact.where(F.col("year") < year).groupBy("year", F.month("Date").alias("month_number"), "Category").count())
+    middle = F.col("year") - year + 0.5
+    trend = counts.groupBy("year").agg((F.sum("count") / 12).alias("level")).agg(
+        F.regr_slope("level", middle), F.regr_intercept("level", middle), F.avg("level"), F.count("level"), F.sum(middle)).first()
+    slope, start, mean, years, middles = trend
+    if slope is None:  # a single year has no trend
+        slope, start = 0.0, mean or 0.0
+    place = (F.col("month_number") - 6.5) / 12  # in years from the middle of the year
+    expected = F.lit(years * start) + slope * (F.lit(middles or 0.0) + years * place)  # by the trend, over all years
+    season = counts.groupBy("month_number").agg(F.sum("count").alias("lines")).select(
+        "month_number", (F.col("lines") / expected * (F.lit(start) + slope * (place + 0.5))).alias("total"))
+    recent = F.when(F.col("year") >= year - 2, F.col("count")).otherwise(0)
+    shares = counts.groupBy("Category").agg(F.sum(recent).alias("recent"))
+    all_recent = shares.agg(F.sum("recent")).first()[0]
+    cells = shares.withColumn("month_number", F.explode(F.sequence(F.lit(1), F.lit(months)))).join(season, "month_number", "left")
+    lines = F.greatest(F.lit(0.0), F.coalesce(F.try_divide("recent", F.lit(all_recent)) * F.col("total"), F.lit(0.0)))
+    return cells.select(F.lit(year).alias("year"), "month_number", "Category", lines.alias("lines_forecast"))
+
+
+def demand_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of monthly order lines per category for the half year after the sales fact ends."""
+    return forecast_lines(MartInputs(spark, base_dir).fact, max(rules.FACT_YEARS) + 1)
+
+
 def reorder_plan(spark: SparkSession, base_dir: str, as_of: str = "2025-06-30", cover_days: int = 90) -> DataFrame:
     """Products whose stock doesn't cover ``cover_days`` at the sales of the last year, with what to order.
 

@@ -203,6 +203,21 @@ policies AS (
     FROM policy_rates
 )"""
 
+# Columns of a fact row from a sale ``s``, its policy ``e`` and its product ``p``.
+FACT_ROW_COLUMNS = f"""
+    s.Order_ID, s.Product_ID, p.Product_Name, p.Brand, p.Category,
+    p.Sales_Price_USD AS Sale_Price, p.Cost_Price_USD AS Cost_Price, p.Image_URL,
+    s.Order_Date AS Date, s.Customer_Type, {_band('e.Applied_Discount')} AS Discount_Band,
+    s.Country, s.Units_Sold,
+    CAST(CAST(p.Sales_Price_USD AS DECIMAL(29,2)) * s.Units_Sold AS DECIMAL(29,2)) AS revenue,
+    CAST(CAST(p.Cost_Price_USD AS DECIMAL(29,2)) * s.Units_Sold AS DECIMAL(29,2)) AS total_cost,
+    strftime(s.Order_Date, '%B') AS month, CAST(year(s.Order_Date) AS INTEGER) AS year,
+    e.Applied_Discount,
+    CAST(round((1 - coalesce(e.Applied_Discount, 0))
+               * CAST(CAST(p.Sales_Price_USD AS DECIMAL(29,2)) * s.Units_Sold AS DECIMAL(29,2)), 6)
+         AS DECIMAL(38,6)) AS Discount_revenue,
+    e.Effective_Month IS NOT NULL AS _policy_found, p._pk IS NOT NULL AS _product_found"""
+
 FACT_CTES = CLEAN_SALES_CTES + "," + POLICY_CTES + "," + CLEAN_INVENTORY_CTES + f""",
 fact_sales AS (
     SELECT *, strftime(Order_Date, '%Y-%m') AS _mk, {_key('Customer_Type')} AS _ck,
@@ -210,18 +225,7 @@ fact_sales AS (
     FROM clean_sales WHERE Order_Date >= DATE '2021-01-01' AND Order_Date < DATE '2025-01-01'
 ),
 fact_rows AS (
-    SELECT s.Order_ID, s.Product_ID, p.Product_Name, p.Brand, p.Category,
-           p.Sales_Price_USD AS Sale_Price, p.Cost_Price_USD AS Cost_Price, p.Image_URL,
-           s.Order_Date AS Date, s.Customer_Type, {_band('e.Applied_Discount')} AS Discount_Band,
-           s.Country, s.Units_Sold,
-           CAST(CAST(p.Sales_Price_USD AS DECIMAL(29,2)) * s.Units_Sold AS DECIMAL(29,2)) AS revenue,
-           CAST(CAST(p.Cost_Price_USD AS DECIMAL(29,2)) * s.Units_Sold AS DECIMAL(29,2)) AS total_cost,
-           strftime(s.Order_Date, '%B') AS month, CAST(year(s.Order_Date) AS INTEGER) AS year,
-           e.Applied_Discount,
-           CAST(round((1 - coalesce(e.Applied_Discount, 0))
-                      * CAST(CAST(p.Sales_Price_USD AS DECIMAL(29,2)) * s.Units_Sold AS DECIMAL(29,2)), 6)
-                AS DECIMAL(38,6)) AS Discount_revenue,
-           e.Effective_Month IS NOT NULL AS _policy_found, p._pk IS NOT NULL AS _product_found
+    SELECT {FACT_ROW_COLUMNS}
     FROM fact_sales s
     LEFT JOIN policies e ON s._mk = e.Effective_Month AND s._ck = e._k
     LEFT JOIN (SELECT *, {_key('Product_ID')} AS _pk FROM clean_inventory) p ON s._pk = p._pk

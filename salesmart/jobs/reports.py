@@ -11,6 +11,7 @@ from salesmart.jobs import reference_sql as ref
 from salesmart.jobs.clean import product_dimension
 from salesmart.jobs.inputs import MartInputs
 from salesmart.operators import kpis
+from salesmart.operators.joins import materialize
 
 
 def top_products_by_revenue_per_year(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -211,6 +212,30 @@ def review_score_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("Review_Score").alias("mean_review"))
 
 
+def sales_by_seasonal_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales under each seasonal event against the same months and customer types a year earlier.
+
+    A month and customer type has one policy and so one event at most. The first year has nothing
+    to compare with and is left out.
+    """
+    m = MartInputs(spark, base_dir)
+    cells = materialize(m.fact.groupBy("year", F.month("Date").alias("month"), text_key("Customer_Type").alias("_cat_key")).agg(
+        F.sum("Units_Sold").alias("units"), F.sum("Discount_revenue").cast(kpis.MONEY).alias("revenue"),
+        F.sum(F.col("revenue") - F.col("Discount_revenue")).cast(kpis.MONEY).alias("discount_given")))
+    first_year = cells.agg(F.min("year")).first()[0]
+    before = cells.select((F.col("year") + 1).alias("_year"), F.col("month").alias("_month"), F.col("_cat_key").alias("_type"),
+                          F.col("revenue").alias("revenue_ly"))
+    same = ((F.col("year") == F.col("_year")) & (F.col("month") == F.col("_month")) & F.col("_cat_key").eqNullSafe(F.col("_type")))
+    events = m.policies.select("Effective_Month", "_cat_key", "Seasonal_Event")
+    known = (cells.where(F.col("year") > F.lit(first_year)).join(before, same, "left")
+             .withColumn("Effective_Month", F.format_string("%04d-%02d", "year", "month"))
+             .join(events, ["Effective_Month", "_cat_key"], "left"))
+    totals = known.groupBy("Seasonal_Event").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("units").alias("units"),
+        *[F.sum(name).cast(kpis.MONEY).alias(name) for name in ("revenue", "discount_given", "revenue_ly")])
+    return totals.withColumn("revenue_yoy", kpis.ratio(F.col("revenue") - F.col("revenue_ly"), F.col("revenue_ly")))
+
+
 # Reference SQL of the jobs above (DuckDB dialect, over the raw tables as views).
 TOP_PRODUCTS_BY_REVENUE_PER_YEAR_SQL = f"""WITH {ref.KPI_ROW_CTES},
 per_product AS (
@@ -332,7 +357,32 @@ SELECT year, CAST(month(Date) AS INTEGER) AS month_number, Category, count(*) AS
        CAST(sum(Units_Sold) AS BIGINT) AS units, CAST(sum(Discount_revenue) AS DECIMAL(38,6)) AS revenue
 FROM fact GROUP BY ALL"""
 
+SALES_BY_SEASONAL_EVENT_SQL = f"""WITH {ref.FACT_CTES},
+events AS (
+    SELECT Effective_Month, _k, max(Seasonal_Event) AS Seasonal_Event
+    FROM (SELECT *, rank() OVER (PARTITION BY Effective_Month, _k
+                                 ORDER BY Date_Approved DESC NULLS LAST, Promo_Discount DESC NULLS LAST,
+                                          Standard_Discount DESC NULLS LAST, Min_Discount DESC NULLS LAST,
+                                          Max_Discount DESC NULLS LAST) AS _place FROM policy_ranked)
+    WHERE _place = 1 GROUP BY 1, 2
+),
+cells AS (
+    SELECT date_trunc('month', Date) AS _month, lower(rtrim(Customer_Type, ' ')) AS _type, sum(Units_Sold) AS units,
+           sum(Discount_revenue) AS revenue, sum(revenue - Discount_revenue) AS discount_given
+    FROM fact GROUP BY 1, 2
+),
+totals AS (
+    SELECT e.Seasonal_Event, count(*) AS cells, CAST(sum(c.units) AS BIGINT) AS units, sum(c.revenue) AS revenue,
+           sum(c.discount_given) AS discount_given, sum(p.revenue) AS revenue_ly
+    FROM cells c
+    LEFT JOIN cells p ON p._month = c._month - INTERVAL 1 YEAR AND p._type IS NOT DISTINCT FROM c._type
+    LEFT JOIN events e ON e.Effective_Month = strftime(c._month, '%Y-%m') AND e._k = c._type
+    WHERE year(c._month) > (SELECT min(year) FROM fact) GROUP BY 1
+)
+SELECT *, {ref.ratio('revenue - revenue_ly', 'revenue_ly')} AS revenue_yoy FROM totals"""
+
 REFERENCE_CASES = {
+    "sales_by_seasonal_event": (sales_by_seasonal_event, SALES_BY_SEASONAL_EVENT_SQL),
     "top_products_by_revenue_per_year": (top_products_by_revenue_per_year, TOP_PRODUCTS_BY_REVENUE_PER_YEAR_SQL),
     "category_revenue_share_by_year": (category_revenue_share_by_year, CATEGORY_REVENUE_SHARE_BY_YEAR_SQL),
     "discount_given_by_band_month": (discount_given_by_band_month, DISCOUNT_GIVEN_BY_BAND_MONTH_SQL),

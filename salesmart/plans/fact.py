@@ -14,6 +14,7 @@ from salesmart.functions import (
 from salesmart.functions import rules
 from salesmart.operators.dedup import latest_per_key
 from salesmart.operators.relational import enrich_products, join_monthly_policy
+from salesmart.plans.dimension import current_row_order
 
 FACT_COLUMNS: tuple[str, ...] = (
     "Order_ID", "Product_ID", "Product_Name", "Brand", "Category", "Sale_Price", "Cost_Price",
@@ -42,8 +43,9 @@ def effective_policies(clean_discounts: DataFrame, low_max: str = rules.BAND_LOW
     """The one policy in force per month and customer category, with its applied rate.
 
     The latest approval wins (undated last); same-day ties go to the larger promo,
-    standard, minimum and maximum, in that order. Categories compare ignoring case and
-    trailing spaces and show their smallest spelling. ``_cat_key`` is kept for joining.
+    standard, minimum and maximum, in that order, then to the greatest event name.
+    Categories compare ignoring case and trailing spaces and show their smallest spelling.
+    ``_cat_key`` is kept for joining, and ``Seasonal_Event`` as the policy has it.
     """
     cell = Window.partitionBy("Effective_Month", "_cat_key")
     keyed = clean_discounts.withColumn("_cat_key", text_key("Customer_Category")) \
@@ -52,7 +54,7 @@ def effective_policies(clean_discounts: DataFrame, low_max: str = rules.BAND_LOW
         keyed, ["Effective_Month", "_cat_key"],
         [F.col("Date_Approved").desc_nulls_last(), F.col("Promo_Discount").desc_nulls_last(),
          F.col("Standard_Discount").desc_nulls_last(), F.col("Min_Discount").desc_nulls_last(),
-         F.col("Max_Discount").desc_nulls_last()],
+         F.col("Max_Discount").desc_nulls_last(), F.col("Seasonal_Event").desc_nulls_last()],
     )
     rates = latest.select(
         "Effective_Month",
@@ -63,20 +65,19 @@ def effective_policies(clean_discounts: DataFrame, low_max: str = rules.BAND_LOW
         normalize_rate("Promo_Discount").alias("Promo_Rate"),
         "Date_Approved",
         "_cat_key",
+        "Seasonal_Event",
     )
     applied = rates.withColumn(
         "Applied_Discount", resolve_discount("Promo_Rate", "Standard_Rate", "Min_Rate", "Max_Rate"))
     return applied.withColumn("Discount_Band", band_discount("Applied_Discount", low_max, medium_max)) \
-        .select(*POLICY_COLUMNS, "_cat_key")
+        .select(*POLICY_COLUMNS, "_cat_key", "Seasonal_Event")
 
 
-def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inventory: DataFrame,
-                 years: Iterable[int] = rules.FACT_YEARS, low_max: str = rules.BAND_LOW_MAX,
-                 medium_max: str = rules.BAND_MEDIUM_MAX) -> DataFrame:
-    """Fact rows with two match flags, ``_policy_found`` and ``_product_found``.
+def sales_with_policy(clean_sales: DataFrame, clean_discounts: DataFrame, years: Iterable[int], low_max: str,
+                      medium_max: str) -> DataFrame:
+    """Sales of ``years`` with their comparison keys and the discount of their month and customer type.
 
-    Sales keep their rows through both left joins; a product id listed twice gives two
-    fact rows. The review score is not read, so the sales may come without its imputation.
+    The review score is not read, so the sales may come without its imputation.
     """
     sales = clean_sales.where(in_years("Order_Date", years)).select(
         "Order_ID", "Product_ID", "Order_Date", "Customer_Type", "Country", "Units_Sold",
@@ -87,17 +88,23 @@ def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inven
     policies = effective_policies(clean_discounts, low_max, medium_max).select(
         F.col("Effective_Month").alias("_month"), "_cat_key", "Applied_Discount",
         F.lit(True).alias("_policy_found"))
-    products = clean_inventory.select(
+    return join_monthly_policy(sales, policies)
+
+
+def product_prices(clean_inventory: DataFrame) -> DataFrame:
+    """What the fact takes from a product row, with the key that sales are matched on."""
+    return clean_inventory.select(
         text_key("Product_ID").alias("_prod_key"), "Product_Name", "Brand", "Category",
         F.col("Sales_Price_USD").alias("Sale_Price"), F.col("Cost_Price_USD").alias("Cost_Price"),
-        "Image_URL", F.lit(True).alias("_product_found"))
+        "Image_URL", F.lit(True).alias("_product_found"), F.col("Last_Updated").alias("price_since"))
 
-    with_policy = join_monthly_policy(sales, policies)
-    with_product = enrich_products(with_policy, products)
+
+def price_lines(sales_and_products: DataFrame, low_max: str, medium_max: str) -> DataFrame:
+    """Fact columns of sales joined to policies and products, two match flags, and ``price_since``."""
     money = line_financials("Sale_Price", "Cost_Price", "Units_Sold")
     parts = date_parts("Order_Date")
     revenue = money["revenue"]
-    return with_product.select(
+    return sales_and_products.select(
         "Order_ID", "Product_ID", "Product_Name", "Brand", "Category", "Sale_Price", "Cost_Price",
         "Image_URL",
         F.col("Order_Date").alias("Date"),
@@ -112,9 +119,52 @@ def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inven
         discounted_revenue(revenue, "Applied_Discount").alias("Discount_revenue"),
         F.coalesce("_policy_found", F.lit(False)).alias("_policy_found"),
         F.coalesce("_product_found", F.lit(False)).alias("_product_found"),
+        "price_since",
     )
 
 
+def priced_sales(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inventory: DataFrame,
+                 years: Iterable[int] = rules.FACT_YEARS, low_max: str = rules.BAND_LOW_MAX,
+                 medium_max: str = rules.BAND_MEDIUM_MAX) -> DataFrame:
+    """Fact rows with two match flags, ``_policy_found`` and ``_product_found``.
+
+    Sales keep their rows through both left joins; a product id listed twice gives two
+    fact rows.
+    """
+    sales = sales_with_policy(clean_sales, clean_discounts, years, low_max, medium_max)
+    return price_lines(enrich_products(sales, product_prices(clean_inventory)), low_max, medium_max)
+
+
+def product_revisions(clean_inventory: DataFrame) -> DataFrame:
+    """One row per product and update date, in force from ``_from`` until before ``_until``.
+
+    The first revision also holds for all days before it. An undated one comes before all
+    dated ones. NULL bounds are open.
+    """
+    dated = latest_per_key(clean_inventory.where(F.col("Product_ID").isNotNull()),
+                           [text_key("Product_ID"), "Last_Updated"], current_row_order())
+    history = Window.partitionBy("_prod_key").orderBy(F.col("price_since").asc_nulls_first())
+    return product_prices(dated).withColumns({
+        "_from": F.when(F.row_number().over(history) > 1, F.col("price_since")),
+        "_until": F.lead("price_since").over(history)})
+
+
+def sales_at_price_in_force(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inventory: DataFrame,
+                            years: Iterable[int] = rules.FACT_YEARS) -> DataFrame:
+    """Each sale once, priced by the product revision in force on its order date.
+
+    The periods of a product's revisions don't overlap, so the join never multiplies a sale.
+    ``price_since`` is the revision's date.
+    """
+    limits = rules.BAND_LOW_MAX, rules.BAND_MEDIUM_MAX
+    sales = sales_with_policy(clean_sales, clean_discounts, years, *limits)
+    products = product_revisions(clean_inventory).withColumnRenamed("_prod_key", "_revised_key")
+    in_force = ((F.col("_prod_key") == F.col("_revised_key"))
+                & (F.col("_from").isNull() | (F.col("Order_Date") >= F.col("_from")))
+                & (F.col("_until").isNull() | (F.col("Order_Date") < F.col("_until"))))
+    return price_lines(sales.join(products, in_force, "left"), *limits).select(*FACT_COLUMNS, "price_since")
+
+
 def build_sales_fact(clean_sales: DataFrame, clean_discounts: DataFrame, clean_inventory: DataFrame,
                      years: Iterable[int] = rules.FACT_YEARS, low_max: str = rules.BAND_LOW_MAX,
                      medium_max: str = rules.BAND_MEDIUM_MAX) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from salesmart.jobs import approx, clean, kpis, planning, sales_fact
 from salesmart.jobs.inputs import MartInputs
@@ -96,6 +97,38 @@ def test_revenue_bridge(spark, folder):
     assert row.volume_effect + row.price_effect + row.mix_effect == pytest.approx(23)
 
 
+def test_forecast_follows_trend_and_season(spark):
+    # 12 lines more each month than in the same month a year earlier, half of them in each category.
+    season = [1, 2, 3, 3, 2, 1] * 2
+    rows = [(year, dt.date(year, month, 1), category) for year in (2022, 2023, 2024) for month in range(1, 13)
+            for category in ("a", None) for _ in range(10 * (year - 2020) * season[month - 1])]
+    fact = spark.createDataFrame([*rows, (2022, dt.date(2022, 1, 1), "gone")], "year int, Date date, Category string")
+    found = {(r.month_number, r.Category): r.lines_forecast for r in planning.forecast_lines(fact, 2025).collect()}
+    assert len(found) == 18 and all(found[month, "gone"] == 0 for month in range(1, 7))
+    assert all(found[month, "a"] == pytest.approx(50 * season[month - 1], rel=0.1) for month in range(1, 7))
+    assert planning.forecast_lines(fact.limit(0), 2025).count() == 0
+    assert planning.forecast_lines(fact.where("year = 2024"), 2025).count() == 12
+
+
+def test_forecast_against_later_sales(spark, small_dir):
+    found = {(r.month_number, r.Category): r.lines_forecast for r in planning.demand_forecast_by_category(spark, small_dir).collect()}
+    later = sales_fact.sales_fact_for_chosen_years(spark, small_dir, [2025]).where("month(Date) <= 6")
+    actual = {(r.m, r.Category): r.n for r in later.selectExpr("month(Date) m", "Category").groupBy("m", "Category").agg({"*": "count"}).toDF("m", "Category", "n").collect()}
+    assert sum(abs(found.get(key, 0) - actual.get(key, 0)) for key in found | actual) <= 0.15 * sum(actual.values())
+
+
+def test_listing_categories_on_newer_listings(spark, small_dir):
+    listings = raw.scan_table(spark, small_dir, "supplier_listings")
+    found = {r.Listing_ID: r for r in approx.categorize_supplier_listings(spark, small_dir).collect()}
+    judged = [r.given_category == r.predicted_category for r in found.values() if r.given_category]
+    assert len(found) == listings.where("Received_On >= '2025-01-01'").count() and sum(judged) >= 0.9 * len(judged)
+    blanked = listings.withColumn("Category", F.when(F.col("Received_On") < "2025-01-01", F.col("Category")))
+    again = approx.predict_listing_categories(blanked, "2025-01-01").collect()
+    assert all(r.given_category is None and r.predicted_category == found[r.Listing_ID].predicted_category for r in again)
+    unlabelled = approx.predict_listing_categories(listings, "2000-01-01")
+    assert unlabelled.where("predicted_category IS NOT NULL").count() == 0
+
+
 def test_reorder_plan(spark, folder):
     assert planning.reorder_plan(spark, folder, "2024-06-30").count() == 0
     (row,) = planning.reorder_plan(spark, folder, "2024-06-30", cover_days=365).collect()
