@@ -9,11 +9,15 @@ Repetitive text gives few runs of equal characters, and only at the ends of runs
 prefix of neighbouring suffixes measured. Reading the text from left to right then yields the
 matching statistics, the longest match of each position with any other: within a run the match
 of the next position is one byte shorter. Matches of the full length mark the bytes to remove.
+
+An anchor may stand in any number of different surroundings. If these exceed what one index may
+hold, they are split by more of the bytes that equal windows share, in further rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,13 @@ STOP = b"\xff"
 FILTER_BITS = 26
 #: Bytes that one index covers, unless a single anchor has more.
 INDEX_BYTES = 1 << 21
+#: Bytes of different stretches with one anchor from which on they are split.
+SPLIT_BYTES = 1 << 23
+#: A stretch of text ``start``, ``size`` and what it is grouped by. Its windows have ``low`` to
+#: ``high`` - 1 bytes before the anchor, which is ``at`` bytes from the start. ``several``: known to
+#: be repeated as a whole. Without ``stretch`` the row is a settled span.
+STRETCH = ("k0 long, k1 long, start long, size long, anchor long, kind long, several boolean, stretch binary, "
+           "at long, low long, high long")
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,7 +56,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Stretches of windows that share an anchor: the data, and for each stretch its text, the start
-    in it, its first and end byte in the data, and the anchor's hash."""
+    in it, its first and end byte in the data, the bytes before the anchor, and the anchor's hash."""
     data, starts, ends = joined(texts, STOP)
     hashes = RangeHashes(data).windows(ANCHOR)
     place = np.arange(len(hashes), dtype=np.uint64)
@@ -60,7 +71,7 @@ def anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     fresh[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(fresh)
     last = np.append(first[1:], len(window))[:len(first)] - 1
-    return data, text[first], window[first] - starts[text[first]], window[first], window[last] + length, hashes[anchor[first]]
+    return data, text[first], window[first] - starts[text[first]], window[first], window[last] + length, anchor[first] - window[first], hashes[anchor[first]]
 
 
 def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -160,16 +171,49 @@ def _partial_matches(stretches: pa.Table, length: int) -> tuple[np.ndarray, np.n
     return owner, edge[::2] - first[owner], edge[1::2] - 1 + length - first[owner]
 
 
-def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _stretch_rows(columns: list) -> pa.RecordBatch:
+    """Rows as in ``STRETCH``; columns left out at the end are null."""
+    fields = [field.split() for field in STRETCH.split(", ")]
+    types = {"long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
+    columns = columns + [None] * (len(fields) - len(columns))
+    return pa.RecordBatch.from_arrays([
+        pa.nulls(len(columns[0]), types[kind]) if values is None else pa.array(values, types[kind])
+        for values, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
+
+
+def _halves(kinds: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """Splits stretches of one anchor by the bytes before it: windows with few and with many of them.
+
+    Each half has more bytes that all its windows hold, and is grouped by these. Equal windows have
+    equally many bytes before the anchor, so they meet again.
+    """
+    data, first, stop = joined(kinds["stretch"].to_pylist(), STOP)
+    hashes, raw = RangeHashes(data), data.tobytes()
+    k0, k1, start, at, low, high = (kinds[name].to_numpy() for name in ("k0", "k1", "start", "at", "low", "high"))
+    several = ~kinds["single"].to_numpy(zero_copy_only=False)
+    middle = (low + high) // 2
+    for low, high in ((low, middle), (middle, high)):
+        least, most = np.maximum(at - (stop - first - length), low), np.minimum(at, high - 1)
+        rows = np.flatnonzero(least <= most)
+        place = (first + at)[rows]
+        begin, end = place - most[rows], place - least[rows] + length
+        shared = hashes.of(place - low[rows], place - high[rows] + 1 + length)
+        yield _stretch_rows([
+            k0[rows], k1[rows], start[rows] + begin - first[rows], end - begin, shared.view(np.int64), hashes.of(begin, end).view(np.int64),
+            several[rows], [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], most[rows], low[rows], high[rows]])
+
+
+def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int, index_bytes: int, split_bytes: int) -> Iterator[pa.RecordBatch]:
     """Spans of texts that are covered by repeated windows, from stretches sorted by anchor and kind.
 
-    Rows without a stretch are settled spans, which pass through. Equal stretches are next to each other and are repeated as a whole. One of each kind is kept
-    for the index, which finds shorter matches between stretches that differ.
+    Settled spans pass through. Equal stretches are next to each other and are repeated as a whole.
+    One of each kind is kept for the index, which finds shorter matches between stretches that
+    differ. Where too many differ, they are returned in halves, for another round.
     """
     def spans(rows: pa.Table, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
         start = rows["start"].to_numpy()
-        found = np.stack([rows["k0"].to_numpy(), rows["k1"].to_numpy(), start + begin, start + end])
-        return pa.RecordBatch.from_arrays([pa.array(line) for line in np.unique(found, axis=1)], ["k0", "k1", "begin", "end"])
+        found = np.stack([rows["k0"].to_numpy(), rows["k1"].to_numpy(), start + begin, end - begin])
+        return _stretch_rows(list(np.unique(found, axis=1)))
 
     def indexed(kinds: pa.Table) -> Iterator[pa.RecordBatch]:
         """Looks into the anchors that have several kinds, one of them found once."""
@@ -209,18 +253,28 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         return (spans(repeated, np.zeros(len(repeated), np.int64), repeated["size"].to_numpy()) if len(repeated) else None), kinds
 
     held: list[pa.Table] = []
+    split = None  # the anchor whose stretches are being split
     for whole, kinds in kinds_of(batches):
         if whole is not None:
             yield whole
+        if split is not None and len(kinds):
+            more = int(np.searchsorted(kinds["anchor"].to_numpy(), split, side="right"))
+            if more:
+                yield from _halves(kinds.slice(0, more), length)
+            kinds = kinds.slice(more)
+            split = None if len(kinds) else split
         if not len(kinds):
             continue
         held.append(kinds)
-        if sum(table["stretch"].nbytes for table in held) >= INDEX_BYTES:
+        if sum(table["stretch"].nbytes for table in held) >= index_bytes:
             table = pa.concat_tables(held)
             anchor = table["anchor"].to_numpy()
             cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
             yield from indexed(table.slice(0, cut))
             held = [table.slice(cut)]
+            if held[0]["stretch"].nbytes >= split_bytes and pc.min(pc.subtract(held[0]["high"], held[0]["low"])).as_py() > 1:
+                yield from _halves(held.pop(), length)
+                split = anchor[-1]
     if held:
         yield from indexed(pa.concat_tables(held))
 
@@ -241,7 +295,7 @@ def find_repeated_spans(documents: DataFrame, text: str = "text", length: int =
         for batch in batches:
             values, k0, k1 = text_bytes(batch["text"]), batch["k0"].to_numpy(), batch["k1"].to_numpy()
             for a, b in blocks(values):
-                data, row, start, first, end, anchor = anchored(values[a:b], length)
+                data, row, start, first, end, at, anchor = anchored(values[a:b], length)
                 slot = anchor & np.uint64((1 << FILTER_BITS) - 1)  # low bits: anchors are small by choice
                 keep = np.flatnonzero((repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
                 kind = RangeHashes(data).of(first[keep], end[keep])
@@ -252,16 +306,20 @@ def find_repeated_spans(documents: DataFrame, text: str = "text", length: int =
                 rows = np.concatenate([settled, sent])
                 texts = [None] * len(settled) + [raw[x:y] for x, y in zip(first[sent].tolist(), end[sent].tolist())]
                 key = np.concatenate([k0[row[settled] + a], anchor[sent].view(np.int64)])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(k0[row[rows] + a]), pa.array(k1[row[rows] + a]), pa.array(start[rows]), pa.array((end - first)[rows]), pa.array(key),
-                    pa.array(np.concatenate([np.zeros(len(settled), np.int64), kind[one].view(np.int64)])),
-                    pa.array(np.concatenate([np.ones(len(settled), bool), copies > 1])), pa.array(texts, pa.binary()),
-                ], ["k0", "k1", "start", "size", "anchor", "kind", "several", "stretch"])
-
-    found = (texts.mapInArrow(stretches, 
-                              "k0 long, k1 long, start long, size long, anchor long, kind long, several boolean, stretch binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "kind")
-             .mapInArrow(lambda batches: _repeated_spans(batches, length), "k0 long, k1 long, begin long, end long"))
+                yield _stretch_rows([
+                    k0[row[rows] + a], k1[row[rows] + a], start[rows], (end - first)[rows], key,
+                    np.concatenate([np.zeros(len(settled), np.int64), kind[one].view(np.int64)]),
+                    np.concatenate([np.ones(len(settled), bool), copies > 1]), texts,
+                    at[rows], np.zeros(len(rows), np.int64), np.full(len(rows), length - ANCHOR + 1)])
+
+    limits = INDEX_BYTES, SPLIT_BYTES
+    rows, settled = texts.mapInArrow(stretches, STRETCH), []
+    while not settled or not rows.isEmpty():
+        done = written(rows.repartition("anchor").sortWithinPartitions("anchor", "kind")
+                       .mapInArrow(lambda batches: _repeated_spans(batches, length, *limits), STRETCH))
+        settled.append(done.where("stretch is null").select("k0", "k1", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end")))
+        rows = done.where("stretch is not null")
+    found = reduce(DataFrame.union, settled)
     return found.groupBy("k0", "k1").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
 

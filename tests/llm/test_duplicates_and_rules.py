@@ -113,6 +113,26 @@ def test_passages_match_brute_force(documents, monkeypatch, length, index_bytes)
     assert sorted(got) == sorted(expected)
 
 
+def test_common_passage_in_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(long_matches, "INDEX_BYTES", 2_000)
+    monkeypatch.setattr(long_matches, "SPLIT_BYTES", 4_000)
+    rounds = []
+    monkeypatch.setattr(long_matches, "written", lambda frame: rounds.append(frame) or groups.written(frame))
+    rng = random.Random(8)
+    noise = lambda size: "".join(rng.choice("abcdefgh ") for _ in range(size))
+    passages = [noise(size) for size in (90, 150, 199, 200, 230, 700)]
+    texts = [noise(rng.randint(0, 250)) + rng.choice(passages) + rng.choice(["", "x", noise(30), noise(250)]) for _ in range(400)]
+    texts += [noise(100) + passages[1] + "y" * 60 + noise(9), passages[1] + "y" * 60]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        found = long_matches.remove_repeated_passages(spark.createDataFrame([(t,) for t in texts], "text string").repartition(7))
+        got = [(row.hash, row.n_removed) for row in found.select(F.sha2("kept", 256).alias("hash"), "n_removed").collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(got) == sorted(plain_removal([text.encode() for text in texts], 200))
+    assert len(rounds) > 3
+
+
 def test_packing_round_trip(spark, documents):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
