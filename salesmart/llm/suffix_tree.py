@@ -1,14 +1,16 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
 The root of the tree is the smoothed distribution of single words, over the whole vocabulary.
-Contexts of one and two words are added where they are frequent and where a divergence test
-shows that the words after them differ from what the next shorter context predicts. A text is
-scored word by word from the longest context in the tree; words that a context doesn't list get
-its left-over probability, spread as the shorter context has it.
-
-Only words, pairs and triples above a fixed share of all tokens enter contexts. At most one in
-that share can be so frequent, which bounds the tree that every task holds. All other words stay
-in a distributed table that grows with the corpus, and are joined to the texts that use them.
+Contexts are added where they are frequent and where a divergence test shows that the words
+after them differ from what the next shorter context predicts. A text is scored word by word from
+the longest context in the tree; words that a context doesn't list get its left-over probability,
+spread as the shorter context has it.
+
+The tree lies in a distributed table with one row for each word and frequent sequence, keyed by a
+64-bit hash. Its ``score`` is what an occurrence adds to the log-probability of a text: by its last
+word, compared with the shorter context, and as the context of the next word. A text's score is
+thus a plain sum over its sequences. Tasks hold the most frequent rows, a bounded number, and a bit
+filter of all keys; the other sequences of a text are joined with the table.
 """
 
 from __future__ import annotations
@@ -24,16 +26,14 @@ from pyspark.sql import functions as F
 from salesmart.llm.groups import written
 from salesmart.llm.texts import RangeHashes, blocks, joined, text_bytes, word_ranges
 
-#: Frequent words are numbered with so many bits, so that three of them fit in 63.
-WORD_BITS = 21
-#: Numbers of words that are not frequent, and of the end of a text, which also precedes it.
-RARE, END = 0, 1
+#: Stands for the end of a text, which also precedes it.
 _END_HASH = np.uint64(1)
-_SHIFT = np.uint64(WORD_BITS)
-_PAIR = np.uint64((1 << 2 * WORD_BITS) - 1)
-_WORD = np.uint64((1 << WORD_BITS) - 1)
 #: Sequences counted in one go before they are handed to Spark.
 _COUNTED_AT_ONCE = 1 << 22
+#: Tasks hold at most so many rows of the tree's table.
+LOCAL_ROWS = 1 << 21
+#: 64-bit words of a filter.
+_FILTER_WORDS = 1 << 21
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -52,164 +52,193 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, table[place] == keys
 
 
-@dataclass
-class Level:
-    """Contexts of one length. ``grams``: listed context and next word, with log10 probability;
-    ``contexts``: the contexts, with the log10 factor for words that they don't list."""
+def _followed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Key of a context (0 if empty) and the next word: the context's, rotated by 23 bits, xor the word's."""
+    return (context << np.uint64(23) | context >> np.uint64(41)) ^ word
+
+
+def _followed_column(context: str, word: str) -> Column:
+    """The same for columns."""
+    return F.shiftleft(context, 23).bitwiseOR(F.shiftrightunsigned(context, 41)).bitwiseXOR(F.col(word))
 
-    grams: np.ndarray
-    chances: np.ndarray
-    contexts: np.ndarray
-    factors: np.ndarray
+
+def sequences(hashes: np.ndarray, marks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the contexts of all runs of ``length`` words within a text, and where the runs end.
+
+    An end mark may only begin or end a run. The block's first mark only precedes its first text.
+    """
+    if length == 1:
+        return np.zeros(len(hashes) - 1, np.uint64), np.arange(1, len(hashes))
+    count = max(len(hashes) - length + 1, 0)
+    context = np.zeros(count, np.uint64)
+    for at in range(length - 1):
+        context = _followed(context, hashes[at:at + count])
+    inner = np.zeros(len(hashes) + 1, np.int64)
+    inner[marks + 1] = 1
+    inner = np.cumsum(inner)
+    places = np.flatnonzero(inner[length - 1:length - 1 + count] == inner[1:1 + count])
+    return context[places], places + length - 1
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each ``key``; others may share it."""
+    word = F.shiftrightunsigned("key", 6).bitwiseAND(F.lit(_FILTER_WORDS - 1)).alias("word")
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    table = keys.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(_FILTER_WORDS, np.uint64)
+    bits[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    words = bits[(keys >> np.uint64(6)) & np.uint64(_FILTER_WORDS - 1)]
+    return (words >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 @dataclass
 class SuffixTree:
-    """``hashes`` (sorted), ``numbers`` and ``counts`` describe the frequent words."""
+    """``contexts``: for each length from one word on, the contexts in the tree (``context``, ``factor``).
+
+    ``keys`` (sorted), ``base`` and ``score`` are the most frequent rows of the tree's table, and
+    ``bits`` a filter of all its keys.
+    """
 
     tokens: int
     vocabulary: int
-    hashes: np.ndarray
-    numbers: np.ndarray
-    counts: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-
-    def root(self, count: np.ndarray | Column) -> np.ndarray:
+    depth: int
+    contexts: list[DataFrame] = field(default_factory=list)
+    keys: np.ndarray | None = None
+    base: np.ndarray | None = None
+    score: np.ndarray | None = None
+    bits: np.ndarray | None = None
+
+    def root(self, count: int | Column) -> float | Column:
         """Add-one probability of a word with this count."""
         return (count + 1.0) / (self.tokens + self.vocabulary + 1.0)
 
-    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and counts of words; ``RARE`` and zero for all but the frequent ones."""
-        place, known = _find(self.hashes, hashes)
-        return np.where(known, self.numbers[place], np.uint64(RARE)), np.where(known, self.counts[place], 0)
 
-    def chances(self, numbers: np.ndarray, counts: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after those before it; for rare words without the root's part."""
-        chance = np.where(numbers != RARE, np.log10(self.root(counts)), 0.0)
-        for length, level in enumerate(self.levels, 1):
-            grams, places = sequences(numbers, marks, length + 1, rare_end=True)
-            context, held = _find(level.contexts, grams >> _SHIFT)
-            places, grams, context = places[held], grams[held], context[held]
-            listed, found = _find(level.grams, grams)
-            chance[places] = np.where(found, level.chances[listed] if len(level.grams) else 0.0, chance[places] + level.factors[context])
-        return chance
+def _counted(texts: DataFrame, length: int, shorter: np.ndarray | None) -> DataFrame:
+    """(``context``, ``word``, ``n``) of all runs of ``length`` words, summed over the corpus.
 
-
-def sequences(numbers: np.ndarray, marks: np.ndarray, length: int, rare_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of ``length`` frequent words within a text, packed into one number, and where they end.
-
-    With ``rare_end`` the last word may be rare.
+    Runs whose first or last ``length`` - 1 words don't pass the filter ``shorter`` are left out.
     """
-    packed, good = numbers[length - 1:].copy(), np.ones(max(len(numbers) - length + 1, 0), bool)
-    if not rare_end:
-        good &= packed != RARE
-    for back in range(1, length):
-        word = numbers[length - 1 - back:len(numbers) - back]
-        packed |= word << np.uint64(back * WORD_BITS)
-        good &= word != RARE
-    inner = np.zeros(len(numbers) + 1, np.int64)  # a mark may only begin or end a run
-    inner[1:] = np.cumsum(np.isin(np.arange(len(numbers)), marks))
-    if length > 2:
-        good &= inner[length - 1:-1] == inner[1:len(inner) - length + 1]
-    places = np.flatnonzero(good)
-    return packed[places], places + length - 1
-
-
-def _counted(texts: DataFrame, pick) -> DataFrame:
-    """(``key``, ``n``) for all keys that ``pick`` finds in blocks of texts, summed over the corpus."""
+    shared = texts.sparkSession.sparkContext.broadcast(shorter)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def summed() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            contexts, words = map(np.concatenate, zip(*held))
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            _, first, counts = np.unique(_followed(contexts, words), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(contexts[first].view(np.int64)), pa.array(words[first].view(np.int64)),
+                                               pa.array(counts)], ["context", "word", "n"])
 
         for batch in batches:
             values = text_bytes(batch["text"])
             for first, end in blocks(values):
-                held.append(pick(*_tokens(values[first:end])))
-                if sum(map(len, held)) >= _COUNTED_AT_ONCE:
+                hashes, marks = _tokens(values[first:end])
+                contexts, places = sequences(hashes, marks, length)
+                if length > 1:
+                    good = _passes(shared.value, contexts)
+                    contexts, places = contexts[good], places[good]
+                    last = np.zeros(len(places), np.uint64)
+                    for back in range(length - 2, -1, -1):
+                        last = _followed(last, hashes[places - back])
+                    good = _passes(shared.value, last)
+                    contexts, places = contexts[good], places[good]
+                held.append((contexts, hashes[places]))
+                if sum(len(contexts) for contexts, _ in held) >= _COUNTED_AT_ONCE:
                     yield summed()
         if held:
             yield summed()
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
-def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow()
-    keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
-
-
-def _level(tree: SuffixTree, grams: np.ndarray, counts: np.ndarray, context_counts: np.ndarray,
-           divergence: float, discount: float = 0.75) -> Level:
-    """Keep the contexts whose next words diverge from the shorter context's, and smooth them."""
-    order = np.argsort(tree.numbers)
-    by_number = np.zeros(int(tree.numbers.max(initial=0)) + 1, np.int64)
-    by_number[tree.numbers[order]] = tree.counts[order]
-    shorter = tree.root(by_number[grams & _WORD])
-    if tree.levels:  # the same next word after the context's last word
-        below = tree.levels[0]
-        held_at, held = _find(below.contexts, (grams & _PAIR) >> _SHIFT)
-        listed, found = _find(below.grams, grams & _PAIR)
-        shorter = np.where(found, 10 ** below.chances[listed] if len(below.grams) else 0,
-                           shorter * np.where(held, 10 ** below.factors[held_at] if len(below.contexts) else 1, 1))
-    contexts, begins, owner = np.unique(grams >> _SHIFT, return_index=True, return_inverse=True)
-    size = context_counts[begins]
-    total = lambda values: np.bincount(owner, values, len(contexts))
-    listed, expected = total(counts), np.minimum(total(shorter), 1 - 1e-9)
-    rest = size - listed
-    gain = total(counts * np.log(counts / (size[owner] * shorter)))
-    gain = gain + np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / (size * (1 - expected))), 0)
-    chance = (counts - discount) / size[owner]
-    left = 1 - total(chance)
-    keep = gain > divergence * total(np.ones(len(grams)))
-    chosen = keep[owner]
-    return Level(grams[chosen], np.log10(chance[chosen]), contexts[keep], np.log10(left / (1 - expected))[keep])
+def _level(found: DataFrame, below: DataFrame, divergence: float, discount: float = 0.75) -> tuple[DataFrame, DataFrame]:
+    """Keep the contexts whose next words diverge from the shorter context's, and smooth them.
+
+    ``below`` has the sequences that are one word shorter: ``key``, the key without the first word
+    (``shorter``), ``n``, and the log10 probability of the last word (``chance``). Returns the same
+    for ``found``, with the ``score`` that an occurrence adds, and the contexts.
+    """
+    sizes = below.select(F.col("key").alias("context"), F.col("shorter").alias("rest"), F.col("n").alias("size"))
+    grams = found.join(sizes, "context").select("context", "n", "size", _followed_column("context", "word").alias("key"),
+                                                _followed_column("rest", "word").alias("shorter"))
+    grams = written(grams.join(below.select(F.col("key").alias("shorter"), F.col("chance").alias("before")), "shorter"))
+    expected = F.pow(F.lit(10.0), "before")
+    tested = grams.groupBy("context", "size").agg(
+        F.count(F.lit(1)).alias("words"), F.sum("n").alias("listed"), F.least(F.sum(expected), F.lit(1 - 1e-9)).alias("expected"),
+        F.sum(F.col("n") * F.log(F.col("n") / (F.col("size") * expected))).alias("gain"))
+    rest = F.col("size") - F.col("listed")
+    gain = F.col("gain") + F.when(rest > 0, rest * F.log(rest / (F.col("size") * (1 - F.col("expected"))))).otherwise(0.0)
+    left = 1 - (F.col("listed") - discount * F.col("words")) / F.col("size")
+    contexts = written(tested.where(gain > divergence * F.col("words")).select("context", F.log10(left / (1 - F.col("expected"))).alias("factor")))
+    own = F.log10((F.col("n") - discount) / F.col("size"))
+    level = grams.join(contexts, "context", "left").select(
+        "key", "shorter", "n", F.when(F.col("factor").isNull(), F.col("before")).otherwise(own).alias("chance"),
+        F.coalesce(own - F.col("before") - F.col("factor"), F.lit(0.0)).alias("score"))
+    return written(level), contexts
+
+
+def _free_shuffles(frame: DataFrame) -> None:
+    """Let Spark drop the shuffle files of finished jobs, which it does once their plans are collected."""
+    frame.sparkSession.sparkContext._jvm.System.gc()
 
 
 def fit_tree(documents: DataFrame, text: str = "text", depth: int = 2, least: int = 5,
              divergence: float = 5.0) -> tuple[SuffixTree, DataFrame]:
-    """The tree, and the distributed table (``key``, ``n``) of all words' counts.
+    """The tree, and its distributed table (``key``, ``n``, ``known``, ``base``, ``score``).
 
-    Words, pairs and triples enter contexts if they occur ``least`` times and make up a
-    2^-21st of all tokens. A context stays if its log-likelihood gain is over ``divergence`` for
-    each word that it lists. ``depth`` is the longest context, two words at most.
+    Contexts and the words that they list occur together ``least`` times, however large the corpus
+    is. A context stays if its log-likelihood gain is over ``divergence`` for each word that it
+    lists. ``depth`` is the longest context in words. ``base`` and ``score`` of a word are compared
+    with those of an unknown one, so that whatever isn't in the table adds nothing.
     """
     texts = documents.select(F.col(text).alias("text"))
-    # The first end mark of a block only precedes its first text, so it doesn't count.
-    words = written(_counted(texts, lambda hashes, marks: hashes[1:]))
+    words = written(_counted(texts, 1, None).select(F.col("word").alias("key"), "n"))
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    floor = max(least, tokens // ((1 << WORD_BITS) - 3) + 1)
-    end_key = int(_END_HASH)
-    hashes, counts = _collected(words.where((F.col("n") >= floor) | (F.col("key") == end_key)))
-    numbers = np.empty(len(hashes), np.uint64)
-    numbers[np.lexsort((-counts, hashes != _END_HASH))] = np.arange(END, END + len(hashes))
-    tree = SuffixTree(tokens, vocabulary, hashes, numbers, counts)
-    spark = documents.sparkSession
-    known = np.sort(numbers), counts[np.argsort(numbers)]
+    tree = SuffixTree(tokens, vocabulary, depth)
+    chance = F.log10(tree.root(F.col("n")))
+    base = chance - F.log10(F.lit(tree.root(0)))
+    levels = [words.select("key", F.lit(0).cast("long").alias("shorter"), "n", chance.alias("chance"), base.alias("score"))]
     for length in range(2, depth + 2):
-        shared = spark.sparkContext.broadcast((tree, known[0]))
-
-        def pick(hashes: np.ndarray, marks: np.ndarray, length: int = length) -> np.ndarray:
-            tree, frequent = shared.value
-            grams, _ = sequences(tree.number(hashes)[0], marks, length)
-            if length > 2:  # a frequent triple has two frequent pairs
-                grams = grams[_find(frequent, grams >> _SHIFT)[1]]
-                grams = grams[_find(frequent, grams & _PAIR)[1]]
-            return grams
-
-        grams, n = _collected(_counted(texts, pick).where(F.col("n") >= floor))
-        at, _ = _find(known[0], grams >> _SHIFT)
-        tree.levels.append(_level(tree, grams, n, known[1][at] if len(grams) else n, divergence))
-        known = grams, n
-    return tree, words
+        below = levels[-1].where(F.col("n") >= least)
+        found = written(_counted(texts, length, _filter(below)).where(F.col("n") >= least))
+        level, contexts = _level(found, below, divergence)
+        levels.append(level)
+        tree.contexts.append(contexts)
+        _free_shuffles(texts)
+    rows = []
+    for number, level in enumerate(levels):
+        if number < depth:
+            level = level.join(tree.contexts[number].withColumnRenamed("context", "key"), "key", "left").withColumn(
+                "score", F.col("score") + F.coalesce("factor", F.lit(0.0)))
+        known = F.lit(int(number == 0)).alias("known")
+        rows.append(level.select("key", "n", known, (base if number == 0 else F.lit(0.0)).alias("base"), "score")
+                    .where("known = 1 or score <> 0"))
+    table = rows[0]
+    for more in rows[1:]:
+        table = table.union(more)
+    table = written(table)
+    size = F.floor(4 * F.log2("n"))
+    held, lowest = 0, 4 * 64
+    for row in sorted(table.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > LOCAL_ROWS:
+            break
+        lowest = row["size"]
+    local = table.where(size >= lowest).select("key", "base", "score").toArrow()
+    keys = local["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    tree.keys, tree.base, tree.score = keys[order], local["base"].to_numpy()[order], local["score"].to_numpy()[order]
+    tree.bits = _filter(table)
+    _free_shuffles(texts)
+    return tree, table
 
 
-def score_texts(documents: DataFrame, tree: SuffixTree, words: DataFrame, text: str = "text") -> DataFrame:
+def score_texts(documents: DataFrame, tree: SuffixTree, table: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to every row.
 
     Tokens are the words of the text, A-Z in lower case, and one end. ``base_score`` is its log10
@@ -219,33 +248,45 @@ def score_texts(documents: DataFrame, tree: SuffixTree, words: DataFrame, text:
     added = ["n_tokens", "n_known", "base_score", "score"]
     rows = documents.drop(*[name for name in added if name != text]).withColumnRenamed(text, "_text")
     others = [name for name in rows.columns if name != "_text"]
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
+    shared = documents.sparkSession.sparkContext.broadcast((tree.depth, tree.keys, tree.base, tree.score, tree.bits))
+    unknown = float(np.log10(tree.root(0)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
+        depth, known_keys, bases, scores, bits = shared.value
         for batch in batches:
             texts = text_bytes(batch["_text"])
             for first, end in blocks(texts):
                 hashes, marks = _tokens(texts[first:end])
-                numbers, counts = tree.number(hashes)
-                rare = numbers == RARE
-                chance = tree.chances(numbers, counts, marks)
-                base = np.where(rare, 0.0, np.log10(tree.root(counts)))
-                begins = marks[:-1] + 1
-                total = lambda values: np.add.reduceat(values, begins, dtype=np.float64)
-                edges = np.append(0, np.cumsum(rare))[np.append(begins, len(hashes))]
-                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(hashes[rare].view(np.int64)))
+                sizes = np.diff(marks)
+                owner = np.repeat(np.arange(end - first), sizes)
+                total = lambda owners, values=None: np.bincount(owners, values, end - first)
+                known, base, score = np.zeros(end - first, np.int64), sizes * unknown, sizes * unknown
+                rest_keys, rest_owners = [], []
+                for length in range(1, depth + 2):
+                    contexts, places = sequences(hashes, marks, length)
+                    keys, owners = _followed(contexts, hashes[places]), owner[places - 1]
+                    maybe = _passes(bits, keys)
+                    keys, owners = keys[maybe], owners[maybe]
+                    at, held = _find(known_keys, keys)
+                    rest_keys.append(keys[~held])
+                    rest_owners.append(owners[~held])
+                    at, owners = at[held], owners[held]
+                    score += total(owners, scores[at])
+                    if length == 1:
+                        known += total(owners)
+                        base += total(owners, bases[at])
+                keys, owners = np.concatenate(rest_keys), np.concatenate(rest_owners)
+                edges = np.append(0, np.cumsum(total(owners)))
+                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(keys[np.argsort(owners, kind="stable")].view(np.int64)))
                 part = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[name] for name in others), pa.array(np.diff(marks)), pa.array(total(~rare & (counts > 0)).astype(np.int64)),
-                     pa.array(total(base)), pa.array(total(chance)), lists], [*others, *added, "_rare"])
+                yield pa.RecordBatch.from_arrays([*(part[name] for name in others), *map(pa.array, (sizes, known, base, score)), lists],
+                                                 [*others, *added, "_rest"])
 
     fields = "".join(f"`{name}` {rows.schema[name].dataType.simpleString()}, " for name in others)
-    part = written(rows.mapInArrow(scored, fields + "n_tokens long, n_known long, base_score double, score double, _rare array<long>")
+    part = written(rows.mapInArrow(scored, fields + "n_tokens long, n_known long, base_score double, score double, _rest array<long>")
                    .withColumn("_row", F.monotonically_increasing_id()))
-    used = (part.select("_row", F.explode("_rare").alias("key")).join(words, "key", "left")
-            .groupBy("_row").agg(F.count("n").alias("_found"), F.sum(F.log10(tree.root(F.coalesce("n", F.lit(0))))).alias("_rest")))
-    rest = F.coalesce("_rest", F.lit(0.0))
+    used = (part.select("_row", F.explode("_rest").alias("key")).join(table.select("key", "known", "base", F.col("score").alias("more")), "key")
+            .groupBy("_row").agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("more").alias("_more")))
+    plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return part.join(used, "_row", "left").select(
-        *others, "n_tokens", (F.col("n_known") + F.coalesce("_found", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + rest).alias("base_score"), (F.col("score") + rest).alias("score"))
+        *others, "n_tokens", plus("n_known", "_known"), plus("base_score", "_base"), plus("score", "_more"))

@@ -85,7 +85,26 @@ def test_contexts_predict_fixed_phrases(spark):
     rows = spark.createDataFrame([(i, f"{phrase} {i % 7}") for i in range(60)], "doc_id long, text string")
     tree, words = suffix_tree.fit_tree(rows)
     row = suffix_tree.score_texts(rows.limit(1), tree, words).first()
-    assert len(tree.levels[0].contexts) and row.score > row.base_score + 5
+    assert tree.contexts[0].count() and row.score > row.base_score + 5
+
+
+def test_contexts_do_not_depend_on_the_size_of_the_corpus(spark):
+    phrase = "the quick fox jumps over one lazy dog"
+    rows = spark.createDataFrame([(phrase,)] * 8, "text string")
+    filler = spark.range(30).select(F.repeat(F.lit("a "), 1_000_000).alias("text"))
+    tree, table = suffix_tree.fit_tree(rows.union(filler))
+    row = suffix_tree.score_texts(rows.limit(1), tree, table).first()
+    assert row.score > row.base_score + 20
+
+
+def test_scores_are_alike_whatever_tasks_hold(spark, rows, monkeypatch):
+    documents = rows.select("doc_id", "text")
+    found = []
+    for local_rows in (suffix_tree.LOCAL_ROWS, 100):
+        monkeypatch.setattr(suffix_tree, "LOCAL_ROWS", local_rows)
+        tree, table = suffix_tree.fit_tree(documents)
+        found.append(sorted((row.n_tokens, row.n_known, row.base_score, row.score) for row in suffix_tree.score_texts(documents, tree, table).collect()))
+    np.testing.assert_allclose(*found)
 
 
 def test_rates_meet_targets_and_toxic_rows_go(spark):
