@@ -10,6 +10,7 @@ Everything runs as DataFrame expressions; the driver only sees one total for eac
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,6 +22,10 @@ from salesmart.llm.groups import written
 
 #: Words are hashed to so many numbers; this bounds the classifier's table.
 BUCKETS = 1 << 16
+#: Rates are written to a table after so many steps, so that their expression stays short.
+STEPS_WRITTEN = 8
+#: The fit ends if so many steps have not brought the domains nearer to their targets.
+STEPS_JUDGED = 64
 #: A number that no word has; it stands once in every text, to count texts that are alike.
 TEXT_MARKER = -1
 
@@ -121,35 +126,53 @@ def memberships(documents: DataFrame, model: DomainModel, text: str = "text") ->
 
 
 def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, float],
-              rounds: int = 12, tolerance: float = 2e-3) -> Column:
-    """The rate of each row of ``members``, the memberships of a corpus, as an expression.
+              tolerance: float = 1e-3) -> tuple[DataFrame, float]:
+    """``members``, the memberships of a corpus, with the ``rate`` of each row; and the remaining gap.
 
     The expected tokens of domain k, the sum of rate * tokens * pk, shall be in proportion to
     ``targets``; a domain without target gets none. The total is the smallest for which no wanted
     domain has to shrink. Starts at rate 1 and stops when all domains are within ``tolerance`` of
-    the total, or after ``rounds``. Steps are scaled by the domains' sizes, which converges
-    without a step size to choose.
+    the total, or when steps no longer bring them nearer, as with targets that no rates can meet.
+    Steps carry on part of the one before, since domains that overlap would take hundreds otherwise.
+    The gap is that of the worst domain, as a share of the total. Steps are scaled by the domains'
+    sizes, which converges without a step size to choose.
     """
     shares = [F.col(f"p{i}") for i in range(len(model.domains))]
 
-    def masses(rate: Column) -> list[float]:
+    def masses(rows: DataFrame) -> tuple[list[float], list[float]]:
         if not shares:
-            return []
-        row = members.agg(*[F.sum(rate * F.col("tokens") * F.col("texts") * share) for share in shares]).first()
-        return [value or 0.0 for value in row]
-
-    rate, size = F.lit(1.0), masses(F.lit(1.0))
+            return [], []
+        sums = [F.sum(F.col(name) * F.col("tokens") * F.col("texts") * share) for name in ("rate", "ahead") for share in shares]
+        found = [value or 0.0 for value in rows.agg(*sums).first()]
+        return found[:len(shares)], found[len(shares):]
+
+    columns = members.columns
+    rows = members.withColumns({"rate": F.lit(1.0), "ahead": F.lit(1.0)})
+    size, _ = now, ahead = masses(rows)
     wanted = [max(0.0, targets.get(name, 0.0)) for name in model.domains]
     total = max((mass / share for mass, share in zip(size, wanted) if share > 0), default=0.0)
     goal = [share * total for share in wanted]
-    now = size
-    for _ in range(rounds):
-        if max((abs(a - b) for a, b in zip(now, goal)), default=0.0) <= tolerance * total:
+    steps, speed, best, before = 0, 1.0, math.inf, math.inf
+    while True:
+        gap = max((abs(a - b) for a, b in zip(now, goal)), default=0.0) / (total or 1.0)
+        best = min(best, gap)
+        if total == 0 or gap <= tolerance:
             break
-        steps = [(a - b) / mass if mass > 0 else 0.0 for a, b, mass in zip(now, goal, size)]
-        rate = F.greatest(F.lit(0.0), rate - sum((share * F.lit(step) for share, step in zip(shares, steps)), F.lit(0.0)))
-        now = masses(rate)
-    return rate
+        if steps % STEPS_JUDGED == 0:
+            if best > 0.99 * before:
+                break
+            before = best
+        step = sum((share * F.lit((a - b) / mass) for share, a, b, mass in zip(shares, ahead, goal, size) if mass > 0), F.lit(0.0))
+        faster = (1 + math.sqrt(1 + 4 * speed * speed)) / 2
+        rows = rows.withColumn("next", F.greatest(F.lit(0.0), F.col("ahead") - step)).select(
+            *columns, F.col("next").alias("rate"), (F.col("next") + (speed - 1) / faster * (F.col("next") - F.col("rate"))).alias("ahead"))
+        speed, steps = faster, steps + 1
+        if steps % STEPS_WRITTEN == 0:
+            rows = written(rows)
+        now, ahead = masses(rows)
+    logging.getLogger(__name__).log(logging.INFO if gap <= tolerance else logging.WARNING,
+                                    "Domains are within %.2g of the total from their targets after %d steps", gap, steps)
+    return written(rows.drop("ahead")), gap
 
 
 def use_rates(documents: DataFrame, model: DomainModel, targets: Mapping[str, float], text: str = "text") -> DataFrame:
@@ -159,9 +182,9 @@ def use_rates(documents: DataFrame, model: DomainModel, targets: Mapping[str, fl
     that texts that are alike are used alike. Input columns of these names are replaced.
     """
     members = memberships(documents, model, text)
-    rate = F.round(fit_rates(members, model, targets), 3)
+    fitted, _ = fit_rates(members, model, targets)
     chance = F.pmod("k1", F.lit(1000)) / 1000
-    rated = members.withColumn("rate", rate).withColumn(
+    rated = fitted.withColumn("rate", F.round("rate", 3)).withColumn(
         "copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).cast("int")).drop("texts")
     k0, k1 = _text_key(text)
     rows = documents.drop(*[name for name in rated.columns if name != text]).withColumns({"k0": k0, "k1": k1})

@@ -124,6 +124,17 @@ def test_rates_meet_targets_and_toxic_rows_go(spark):
     assert mixed.columns == documents.columns and mixed.where(toxic).count() == 0
 
 
+def test_overlapping_domains_meet_their_targets(spark):
+    members = spark.createDataFrame([(0, 0, 100, 1, 0.55, 0.45), (1, 1, 100, 1, 0.45, 0.55)],
+                                    "k0 long, k1 long, tokens long, texts long, p0 double, p1 double")
+    model = mixing.DomainModel(["a", "b"], members, [0.0, 0.0])
+    rates, gap = mixing.fit_rates(members, model, {"a": 0.53, "b": 0.47})
+    a, b = rates.agg(F.sum(F.expr("rate * tokens * p0")), F.sum(F.expr("rate * tokens * p1"))).first()
+    assert gap <= 1e-3 and a / (a + b) == pytest.approx(0.53, abs=2e-3)
+    _, gap = mixing.fit_rates(members, model, {"a": 0.9, "b": 0.1})  # more than any rates can reach
+    assert gap > 0.1
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = quality.fit_quality(empty, empty, "label")
