@@ -112,14 +112,15 @@ def measure(texts: list[bytes], span_words: int) -> np.ndarray:
 
 
 def check_repetition(documents: DataFrame, text: str = "text", least_words: int = 50, repeat_percent: int = 50,
-                     span_words: int = 8, span_percent: int = 30, longest_percent: int = 30) -> DataFrame:
+                     span_words: int = 8, span_percent: int = 30, longest_percent: int = 10) -> DataFrame:
     """Measure every whole text and decide whether it is kept.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``repeat_percent`` of them in
     3-word windows found twice. ``kept``: not so, and at most ``span_percent`` of the words lie in
-    repeated sequences of ``span_words`` words or more, and no repeated sequence is longer than
-    ``longest_percent`` of the text. Columns of the same names are replaced. A null text has no
-    words. Repeated rows stay.
+    repeated sequences of ``span_words`` words or more, and none of these sequences is longer than
+    ``longest_percent`` of the text. The two copies of a sequence cover twice its length, so this
+    limit decides only below half of ``span_percent``: it finds the one long passage that a text
+    holds twice. Columns of the same names are replaced. A null text has no words. Repeated rows stay.
     """
     documents = documents.drop(*MEASURES, "base_failed", "kept")
 
@@ -128,7 +129,7 @@ def check_repetition(documents: DataFrame, text: str = "text", least_words: int
             found = measure(text_bytes(batch[text]), span_words)
             words, repeats, spanned, longest = (found[:, i] for i in (0, 4, 5, 6))
             failed = (words < least_words) | (100 * repeats > repeat_percent * words)
-            kept = ~failed & (100 * spanned <= span_percent * words) & (100 * longest <= longest_percent * words)
+            kept = ~failed & (100 * spanned <= span_percent * words) & ((longest < span_words) | (100 * longest <= longest_percent * words))
             columns = [*map(pa.array, found.T.copy()), pa.array(failed), pa.array(kept)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns],
                                              [*batch.schema.names, *MEASURES, "base_failed", "kept"])

@@ -166,6 +166,16 @@ def test_repeated_paragraph_fails_the_rules():
     assert found[:, 5].tolist() == [0, 200] and found[:, 6].tolist() == [0, 100]
 
 
+def test_long_passage_held_twice_fails_by_its_length_alone(spark):
+    words = [f"w{i}" for i in range(1_000)]
+    texts = {"once": words, "long": words[:860] + words[:140], "short": words[:950] + words[:50],
+             "many": words[:860] + [w for i in range(0, 840, 60) for w in words[i:i + 10]]}
+    rows = spark.createDataFrame([(name, " ".join(text)) for name, text in texts.items()], "name string, text string")
+    found = {row.name: row for row in repetition.check_repetition(rows).collect()}
+    assert found["long"].n_spanned_words == 280 and found["many"].n_spanned_words == 280
+    assert {name: row.kept for name, row in found.items()} == {"once": True, "long": False, "short": True, "many": True}
+
+
 def test_url_rules(spark):
     rules = [url_rules.prefix_rule("net", "/", "block"), url_rules.prefix_rule("example.net", "/en/", "allow"),
              url_rules.Rule(None, "*-bets.**", "block", 0)]
