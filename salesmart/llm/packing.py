@@ -25,17 +25,22 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def load_tokenizer(path: str) -> tiktoken.Encoding:
     """A byte-level BPE encoder from a ``tokenizers`` JSON file, several times as fast as that library.
 
-    Works for vocabularies whose merges are ranked by id; special tokens in a text are plain text.
+    Works for vocabularies whose merges are ranked by id. Added tokens are found in texts, as that
+    library does; those that take white space with them or only match whole words are refused.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary, tokens = content["model"]["vocab"], content.get("added_tokens", [])
+    if any(token.get(option) for token in tokens for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens with single_word, lstrip or rstrip are not supported")
+    added = {token["content"]: token["id"] for token in tokens}
     # Such files write printable Latin-1 bytes as themselves and the others as characters from 256 on.
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in set(plain)]
     to_byte = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
     ranks = {bytes(map(to_byte.get, token)): number for token, number in vocabulary.items()
-             if not token.startswith("<|") or not token.endswith("|>")}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+             if token not in added}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -66,7 +71,7 @@ def pack(documents: DataFrame, tokenizer: str, id_column: str = "doc_id", text:
                 part = batch.slice(first, 500)
                 source, starts, lengths, totals, sums, ids = [], [], [], [], [], []
                 for row, value in enumerate(part["text"].to_pylist()):
-                    tokens = np.array([*encoder.encode_ordinary(value), end], "<u4")
+                    tokens = np.array([*encoder.encode(value, allowed_special="all"), end], "<u4")
                     at = 0
                     for length in piece_lengths(len(tokens), longest):
                         piece = tokens[at:at + length]

@@ -139,13 +139,17 @@ def test_packing_round_trip(spark, documents):
     if not os.path.exists(path):
         pytest.skip("TOKENIZER_DIR doesn't hold the vocabulary")
     encoder = tokenizers.Tokenizer.from_file(path)
-    rows = documents.where("doc_id is not null and text is not null")
+    # Made-up texts that hold the vocabulary's added token.
+    marked = [(1000, "one  <|endoftext|>\n two<|endoftext|><|endoftext|>"), (1001, "<|endoftext|>"), (1002, "<|endoftext |> <|end")]
+    rows = documents.where("doc_id is not null and text is not null").select("doc_id", "text").union(
+        spark.createDataFrame(marked, "doc_id long, text string"))
     pieces = packing.pack(rows, path, longest=64).orderBy("doc_id", "start").collect()
     ids = collections.defaultdict(list)
     for piece in pieces:
         assert piece.start == len(ids[piece.doc_id]) and piece.length == len(piece.ids) and piece.length.bit_count() == 1 and piece.length <= 64
         ids[piece.doc_id] += piece.ids
     assert ids == {row.doc_id: encoder.encode(row.text, add_special_tokens=False).ids + [1] for row in rows.collect()}
+    assert ids[1001] == [encoder.token_to_id("<|endoftext|>"), 1]
     assert len({piece.sequence_id for piece in pieces}) == len(pieces)
 
 
