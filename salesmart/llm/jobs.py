@@ -12,12 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, long_matches, mixing, packing, quality, repetition, simhash, suffix_tree, url_rules, vectors
+from salesmart.llm import language, long_matches, mixing, packing, quality, repetition, simhash, suffix_tree, toxicity, url_rules, vectors
 from salesmart.llm.texts import id_remainder
 
 #: Documents of at least this score count as good.
 GOOD_SCORE = 0.7
 
+#: Documents of at least this score count as toxic.
+TOXIC_SCORE = 0.7
+
 #: Rules for whole hosts and their sections; the longest that fits a URL decides.
 HOST_RULES = [
     url_rules.prefix_rule("net", "/", "block"),
@@ -58,6 +61,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _held_out(4, 2), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and whether it counts as toxic."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(id_remainder("doc_id", 3) != 1)
+    return toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels)).select(
+        "doc_id", _held_out(3, 1), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
