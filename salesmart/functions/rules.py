@@ -96,4 +96,4 @@ FACT_YEARS: tuple[int, ...] = (2021, 2022, 2023, 2024)
 
 # Raise this when a rule above or a cleaning step changes: facts published under another version
 # are then rebuilt.
-RULES_VERSION = 2
+RULES_VERSION = 3

@@ -78,10 +78,10 @@ def normalize_return_status(c: Column | str, negations: Iterable[str] = ()) -> C
 
 
 def capitalize_first(c: Column | str) -> Column:
-    """First character upper-cased, every other character lower-cased; NULL gives ''."""
+    """First character upper-cased, the others lower-cased, with at most one trailing space; NULL gives ''."""
     c = col(c)
-    return F.coalesce(F.concat(F.upper(F.substr(c, F.lit(1), F.lit(1))), F.lower(F.substr(c, F.lit(2)))),
-                      F.lit(""))
+    rest = F.substr(c, F.lit(2), F.length(F.rtrim(c)))
+    return F.coalesce(F.concat(F.upper(F.substr(c, F.lit(1), F.lit(1))), F.lower(rest)), F.lit(""))
 
 
 def normalize_true_false(c: Column | str, true_keys: Iterable[str] = rules.TRUE_KEYS) -> Column:

@@ -89,7 +89,7 @@ clean_sales AS (
            CASE WHEN {_key('b.Customs_Clearance')} IN ('y', 'yes') THEN 'Yes' ELSE 'No' END AS Customs_Clearance,
            CASE WHEN {_key('b.Invoice_Approved')} IN ('y', 'yes') THEN 'Yes' ELSE 'No' END AS Invoice_Approved,
            CASE WHEN contains(lower(b.Return_Status), 'return') THEN 'Returned' ELSE 'Not Returned' END AS Return_Status,
-           coalesce(upper(substr(b.Agent, 1, 1)) || lower(substr(b.Agent, 2)), '') AS Agent,
+           coalesce(upper(substr(b.Agent, 1, 1)) || lower(substr(b.Agent, 2, length(rtrim(b.Agent, ' ')))), '') AS Agent,
            CASE WHEN b.Review_Score IS NULL THEN m._mean ELSE b._score END AS Review_Score,
            b.source_file, b.ingested_at
     FROM clean_sales_base b LEFT JOIN clean_sales_means m ON b._type_key = m._type_key
@@ -152,7 +152,7 @@ clean_inventory_rows AS (
            CASE WHEN nullif(trim(Category, ' '), '') IS NOT NULL THEN trim(Category, ' ')
                 ELSE {_keyword_case('Product_Name')} END AS Category,
            trim(Car_Model, ' ') AS Car_Model,
-           trim(Year_Compatibility, ' ') AS Year_Compatibility,
+           {_dashes('Year_Compatibility')} AS Year_Compatibility,
            {_start_year('Year_Compatibility')} AS Start_Year,
            {_end_year('Year_Compatibility')} AS End_Year,
            {_num('Cost_Price_USD', 'DECIMAL(18,2)')} AS Cost_Price_USD,

@@ -149,8 +149,6 @@ def period_over_period(agg: DataFrame, grain: Grain, groups: Sequence[str] = (),
     keys = [*grain.keys, *groups]
     if last_year is None:
         last_year = agg.agg(F.max(grain.year_of(F.col))).first()[0]
-    if last_year is None:
-        return agg.limit(0).select(*keys, *[F.lit(None).alias(c) for c in agg.columns if c not in keys])
     present = agg.select(*keys)
     candidates = present.unionByName(grain.successors(present)).distinct()
     candidates = candidates.where(grain.year_of(F.col) <= F.lit(last_year))
@@ -185,7 +183,11 @@ def kpi_report(fact: DataFrame, grain: Grain | str = YEAR, groups: Sequence[str]
                last_year: int | None = None) -> DataFrame:
     """All dashboard KPIs per period and group, with growth against the prior period."""
     grain = GRAINS[grain] if isinstance(grain, str) else grain
-    agg = materialize(aggregate_kpis(fact, grain, groups))
+    return report_measures(materialize(aggregate_kpis(fact, grain, groups)), grain, groups, last_year)
+
+
+def report_measures(agg: DataFrame, grain: Grain, groups: Sequence[str] = (), last_year: int | None = None) -> DataFrame:
+    """The report's columns from aggregated ``base_measures``."""
     report = with_ratios(period_over_period(agg, grain, groups, last_year=last_year))
     return report.select(
         *grain.keys, *groups,

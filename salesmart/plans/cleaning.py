@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import (
     blank_to_null, canonicalize_labels, capitalize_first, classify_by_keywords, format_iso_date,
-    map_aliases, normalize_return_status, normalize_true_false, normalize_yes_no, parse_currency,
+    map_aliases, normalize_dashes, normalize_return_status, normalize_true_false, normalize_yes_no, parse_currency,
     parse_decimal, parse_double, parse_integer, parse_percent, parse_quantity, range_end_year,
     range_start_year, repair_dates, text_key, trim_spaces, zero_to_null,
 )
@@ -129,7 +129,7 @@ def clean_inventory_columns(inventory: DataFrame) -> DataFrame:
         trim_spaces("Brand").alias("Brand"),
         classify_by_keywords("Product_Name", "Category").alias("Category"),
         trim_spaces("Car_Model").alias("Car_Model"),
-        trim_spaces("Year_Compatibility").alias("Year_Compatibility"),
+        normalize_dashes("Year_Compatibility").alias("Year_Compatibility"),
         range_start_year("Year_Compatibility").alias("Start_Year"),
         range_end_year("Year_Compatibility").alias("End_Year"),
         parse_decimal("Cost_Price_USD", "decimal(18,2)").alias("Cost_Price_USD"),

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("sales_log", "discount_log", "part_inventory", "category_images")
+RAW_TABLES = ("sales_log", "discount_log", "part_inventory", "category_images", "supplier_listings")
 
 
 def run_reference_sql(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -55,7 +55,7 @@ CASES = {
         (None, "Not Returned"),
     ]),
     "capitalize_first": (fn.capitalize_first, [
-        ("mARY ANN", "Mary ann"), (" KIM", " kim"), (None, ""), ("", ""),
+        ("mARY ANN", "Mary ann"), (" KIM", " kim"), (None, ""), ("", ""), ("jOHN   ", "John "), ("ANN ", "Ann "), ("  ", " "),
     ]),
     "format_iso_date": (fn.format_iso_date, [
         ("2021-03-05 10:30:00", "2021-03-05"), ("2021-03-05", "2021-03-05"), ("2021/03/05", None),

@@ -49,6 +49,11 @@ def folder():
     return path
 
 
+def test_stored_years_have_plain_dashes(spark, folder):
+    found = {r.Product_ID: r.Year_Compatibility for r in clean.clean_inventory(spark, folder).collect()}
+    assert found == {"P1": "1999-02", "P2": "Universal", "P3": "2024 - Present"}
+
+
 def test_sorted_fact_puts_null_orders_first(spark, folder):
     found = [(str(r.Date), r.Order_ID) for r in sales_fact.sorted_sales_fact(spark, folder).collect()]
     assert found == [("2023-01-05", "O2"), ("2023-02-28", "O1"), ("2024-02-29", None), ("2024-02-29", "O3"), ("2024-05-01", "O4")]
