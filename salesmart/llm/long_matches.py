@@ -323,10 +323,15 @@ def find_repeated_spans(documents: DataFrame, text: str = "text", length: int =
     return found.groupBy("k0", "k1").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
 
-def _rest(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
+def _rest(text: bytes, spans: list[dict] | None, whole_characters: bool = False) -> tuple[bytes, int]:
     """The bytes outside the spans, and how many runs were cut out."""
     kept, at, runs = [], 0, 0
     for begin, end in sorted((span["begin"], span["end"]) for span in spans or []):
+        if whole_characters:  # all bytes but the first of a character are 10xxxxxx
+            while begin > 0 and text[begin] & 0xC0 == 0x80:
+                begin -= 1
+            while end < len(text) and text[end] & 0xC0 == 0x80:
+                end += 1
         if begin > at or not runs:
             kept.append(text[at:begin])
             runs += 1
@@ -334,12 +339,14 @@ def _rest(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), runs
 
 
-def remove_repeated_passages(documents: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, text: str = "text", length: int = 200,
+                             whole_characters: bool = False) -> DataFrame:
     """Cut every byte out of the texts that a repeated window of ``length`` bytes covers.
 
     The text is replaced by ``kept`` (the remaining bytes, binary); ``n_bytes``, ``n_removed`` and
     ``n_spans`` are added, and replace columns of these names. All occurrences go, the first
-    included, as judged on the input. A null text counts as empty; repeated rows stay.
+    included, as judged on the input. A null text counts as empty; repeated rows stay. With
+    ``whole_characters``, a character that a cut goes through goes as well, so that the rest is text.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     k0, k1 = _text_key("_text")
@@ -352,7 +359,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", length: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch["_text"])
-            found = [_rest(value, spans) for value, spans in zip(texts, batch["spans"].to_pylist())]
+            found = [_rest(value, spans, whole_characters) for value, spans in zip(texts, batch["spans"].to_pylist())]
             sizes = [len(value) for value in texts]
             yield pa.RecordBatch.from_arrays([
                 *batch.columns[:-2], pa.array([rest for rest, _ in found], pa.binary()), pa.array(sizes, pa.int64()),

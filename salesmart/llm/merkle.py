@@ -116,12 +116,12 @@ def manifest(rows: DataFrame, leaf: str, group: str, order: str, arity: int = 3)
     leaves = written(leaves.join(groups.withColumnRenamed("group", "_group"), F.col("group").eqNullSafe(F.col("_group")))
                      .select("row", "tree", "number", "digest"))
     levels, subroots = _combined(leaves.select("tree", "number", "digest"), arity)
-    subroots = written(subroots)
-    upper, roots = _combined(subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("number"), "digest"), arity)
+    subroots = written(subroots.withColumn("all", F.lit(0)))
+    upper, roots = _combined(subroots.select(F.col("all").alias("tree"), F.col("tree").alias("number"), "digest"), arity)
     start = roots.select("tree", F.col("digest").alias("root"),
                          F.array().cast("array<struct<left: string, right: string>>").alias("path"))
     tops = _paths(upper, start, arity).select(F.col("number").alias("tree"), "root", "path")
-    above = written(tops.join(subroots.withColumnRenamed("digest", "subroot"), "tree"))
+    above = written(tops.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree"))
     paths = _paths(levels, above, arity)
     return leaves.join(paths, ["tree", "number"]).select("row.*", *added)
 

@@ -15,6 +15,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ BUCKETS = 1 << 16
 #: Rates are written to a table after so many steps, so that their expression stays short.
 STEPS_WRITTEN = 8
 #: The fit ends if so many steps have not brought the domains nearer to their targets.
-STEPS_JUDGED = 64
+STEPS_JUDGED = 8
+#: How much of the domains' sizes is added to what they share; more makes steps shorter and safer.
+DAMPING = 0.001
 #: A number that no word has; it stands once in every text, to count texts that are alike.
 TEXT_MARKER = -1
 
@@ -133,28 +136,36 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
     ``targets``; a domain without target gets none. The total is the smallest for which no wanted
     domain has to shrink. Starts at rate 1 and stops when all domains are within ``tolerance`` of
     the total, or when steps no longer bring them nearer, as with targets that no rates can meet.
-    Steps carry on part of the one before, since domains that overlap would take hundreds otherwise.
-    The gap is that of the worst domain, as a share of the total. Steps are scaled by the domains'
-    sizes, which converges without a step size to choose.
+    The gap is that of the worst domain, as a share of the total.
+
+    Domains overlap, so a step that mends one moves others. The gradient is therefore divided by the
+    matrix of what the domains share among the documents still in use: without projection one step
+    would do. The sizes on its diagonal, scaled by ``DAMPING``, keep it solvable.
     """
     shares = [F.col(f"p{i}") for i in range(len(model.domains))]
-
-    def masses(rows: DataFrame) -> tuple[list[float], list[float]]:
-        if not shares:
-            return [], []
-        sums = [F.sum(F.col(name) * F.col("tokens") * F.col("texts") * share) for name in ("rate", "ahead") for share in shares]
-        found = [value or 0.0 for value in rows.agg(*sums).first()]
-        return found[:len(shares)], found[len(shares):]
+    cells = [(i, j) for i in range(len(shares)) for j in range(i + 1)]
+
+    def measured(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Each domain's expected tokens, and the tokens that each two domains share in rows of positive rate."""
+        mass = F.col("tokens") * F.col("texts")
+        used = F.when(F.col("rate") > 0, mass).otherwise(0)
+        sums = [F.sum(F.col("rate") * mass * share) for share in shares] + [F.sum(used * shares[i] * shares[j]) for i, j in cells]
+        found = np.array([value or 0.0 for value in rows.agg(*sums).first()])
+        common = np.zeros((len(shares), len(shares)))
+        for (i, j), value in zip(cells, found[len(shares):]):
+            common[i, j] = common[j, i] = value
+        return found[:len(shares)], common
 
     columns = members.columns
-    rows = members.withColumns({"rate": F.lit(1.0), "ahead": F.lit(1.0)})
-    size, _ = now, ahead = masses(rows)
-    wanted = [max(0.0, targets.get(name, 0.0)) for name in model.domains]
+    rows = members.withColumn("rate", F.lit(1.0))
+    now, common = measured(rows) if shares else (np.zeros(0), np.zeros((0, 0)))
+    size = now
+    wanted = np.array([max(0.0, targets.get(name, 0.0)) for name in model.domains])
     total = max((mass / share for mass, share in zip(size, wanted) if share > 0), default=0.0)
-    goal = [share * total for share in wanted]
-    steps, speed, best, before = 0, 1.0, math.inf, math.inf
+    goal = wanted * total
+    steps, best, before = 0, math.inf, math.inf
     while True:
-        gap = max((abs(a - b) for a, b in zip(now, goal)), default=0.0) / (total or 1.0)
+        gap = float(np.abs(now - goal).max(initial=0.0)) / (total or 1.0)
         best = min(best, gap)
         if total == 0 or gap <= tolerance:
             break
@@ -162,17 +173,16 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
             if best > 0.99 * before:
                 break
             before = best
-        step = sum((share * F.lit((a - b) / mass) for share, a, b, mass in zip(shares, ahead, goal, size) if mass > 0), F.lit(0.0))
-        faster = (1 + math.sqrt(1 + 4 * speed * speed)) / 2
-        rows = rows.withColumn("next", F.greatest(F.lit(0.0), F.col("ahead") - step)).select(
-            *columns, F.col("next").alias("rate"), (F.col("next") + (speed - 1) / faster * (F.col("next") - F.col("rate"))).alias("ahead"))
-        speed, steps = faster, steps + 1
+        change = np.linalg.solve(common + np.diag(DAMPING * size + 1e-9 * total), now - goal)
+        step = sum((share * F.lit(float(part)) for share, part in zip(shares, change)), F.lit(0.0))
+        rows = rows.select(*columns, F.greatest(F.lit(0.0), F.col("rate") - step).alias("rate"))
+        steps += 1
         if steps % STEPS_WRITTEN == 0:
             rows = written(rows)
-        now, ahead = masses(rows)
+        now, common = measured(rows)
     logging.getLogger(__name__).log(logging.INFO if gap <= tolerance else logging.WARNING,
                                     "Domains are within %.2g of the total from their targets after %d steps", gap, steps)
-    return written(rows.drop("ahead")), gap
+    return written(rows), gap
 
 
 def use_rates(documents: DataFrame, model: DomainModel, targets: Mapping[str, float], text: str = "text") -> DataFrame:

@@ -9,12 +9,14 @@ equal length form a bucket, from which training batches are drawn.
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,29 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+#: White space of such length, about a quarter of what the fast encoder's pattern can match at once.
+LONG_SPACE = 250_000
+
+
+def token_ids(path: str) -> Callable[[str], list[int]]:
+    """The function that turns a text into token ids by the vocabulary in ``path``.
+
+    Texts with extremely long white space are left to the ``tokenizers`` library itself.
+    """
+    fast = load_tokenizer(path)
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+    slow: list[tokenizers.Tokenizer] = []
+
+    def encoded(text: str) -> list[int]:
+        if len(text) < LONG_SPACE or not long_space.search(text):
+            return fast.encode(text, allowed_special="all")
+        if not slow:
+            slow.append(tokenizers.Tokenizer.from_file(path))
+        return slow[0].encode(text, add_special_tokens=False).ids
+
+    return encoded
+
+
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Full sequences first, then the binary parts of the rest in falling order."""
     rest = tokens % longest
@@ -65,13 +90,13 @@ def pack(documents: DataFrame, tokenizer: str, id_column: str = "doc_id", text:
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_tokenizer(tokenizer)
+        encoded = token_ids(tokenizer)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
                 source, starts, lengths, totals, sums, ids = [], [], [], [], [], []
                 for row, value in enumerate(part["text"].to_pylist()):
-                    tokens = np.array([*encoder.encode(value, allowed_special="all"), end], "<u4")
+                    tokens = np.array([*encoded(value), end], "<u4")
                     at = 0
                     for length in piece_lengths(len(tokens), longest):
                         piece = tokens[at:at + length]

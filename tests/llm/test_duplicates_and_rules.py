@@ -153,6 +153,16 @@ def test_packing_round_trip(spark, documents):
     assert len({piece.sequence_id for piece in pieces}) == len(pieces)
 
 
+def test_packing_of_long_white_space():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR doesn't hold the vocabulary")
+    encoder, encoded = tokenizers.Tokenizer.from_file(path), packing.token_ids(path)
+    for text in (" " * 2_000_000, "\n" * 1_500_000 + "a", "a b" * 100_000, " " * (packing.LONG_SPACE - 1) + "b"):
+        assert encoded(text) == encoder.encode(text, add_special_tokens=False).ids
+
+
 def test_repetition_counts(documents):
     for row in repetition.check_repetition(documents).collect():
         words = (row.text or "").encode().split()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -144,3 +145,20 @@ def test_empty_tables(spark):
     tree, words = suffix_tree.fit_tree(empty)
     assert suffix_tree.score_texts(empty, tree, words).count() == 0
     assert mixing.mix(empty, mixing.fit_domains(empty, empty, domain="lang"), {"aa": 1.0}).count() == 0
+
+
+def test_unwanted_domains_take_few_steps(spark, caplog):
+    rng = random.Random(8)
+    # Made-up memberships in eight domains: mostly one, a little of all others; half of them are unwanted.
+    rows = []
+    for key in range(3000):
+        odds = [rng.random() * 0.02 for _ in range(8)]
+        odds[key % 8] += 1
+        rows.append((key, 0, rng.randint(20, 2000), 1, *[value / sum(odds) for value in odds]))
+    members = spark.createDataFrame(rows, "k0 long, k1 long, tokens long, texts long, " + ", ".join(f"p{i} double" for i in range(8)))
+    model = mixing.DomainModel(list("abcdefgh"), members, [0.0] * 8)
+    targets = {"a": 0.4, "b": 0.3, "c": 0.2, "d": 0.1}
+    with caplog.at_level("INFO", logger="salesmart.llm.mixing"):
+        rates, gap = mixing.fit_rates(members, model, targets, tolerance=0.02)
+    assert gap <= 0.02 and rates.where("rate < 0").count() == 0
+    assert int(re.search(r"after (\d+) steps", caplog.text)[1]) <= 30
