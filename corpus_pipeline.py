@@ -28,11 +28,12 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut out passages of 200 bytes that occur elsewhere; documents of which nothing is left go.
 
-    A character that a cut goes through is dropped. ``n_chars`` follows the new text.
+    A character that a cut goes through is dropped; texts without a cut stay as they are.
+    ``n_chars`` follows the new text.
     """
-    rest = long_matches.remove_repeated_passages(documents, length=200)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    rest = rest.withColumn("text", text).where("n_removed = 0 or length(text) > 0")
+    rest = long_matches.remove_repeated_passages(documents, length=200, whole_characters=True)
+    rest = rest.withColumn("text", F.col("kept").cast("string"))
+    rest = rest.where("n_removed = 0 or length(text) > 0")
     if "n_chars" in documents.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return rest.select(*documents.columns)
