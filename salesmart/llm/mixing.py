@@ -23,12 +23,10 @@ from salesmart.llm.groups import written
 
 #: Words are hashed to so many numbers; this bounds the classifier's table.
 BUCKETS = 1 << 16
-#: Rates are written to a table after so many steps, so that their expression stays short.
-STEPS_WRITTEN = 8
-#: The fit ends if so many steps have not brought the domains nearer to their targets.
-STEPS_JUDGED = 8
-#: How much of the domains' sizes is added to what they share; more makes steps shorter and safer.
-DAMPING = 0.001
+#: What a change of the rates costs, against missing the targets; keeps the fit solvable when targets can't be met.
+DAMPING = 1e-7
+#: The fit takes 10 to 20 steps, each one pass over the memberships, and ends after so many in any case.
+MOST_STEPS = 60
 #: A number that no word has; it stands once in every text, to count texts that are alike.
 TEXT_MARKER = -1
 
@@ -134,55 +132,50 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
 
     The expected tokens of domain k, the sum of rate * tokens * pk, shall be in proportion to
     ``targets``; a domain without target gets none. The total is the smallest for which no wanted
-    domain has to shrink. Starts at rate 1 and stops when all domains are within ``tolerance`` of
-    the total, or when steps no longer bring them nearer, as with targets that no rates can meet.
-    The gap is that of the worst domain, as a share of the total.
-
-    Domains overlap, so a step that mends one moves others. The gradient is therefore divided by the
-    matrix of what the domains share among the documents still in use: without projection one step
-    would do. The sizes on its diagonal, scaled by ``DAMPING``, keep it solvable.
+    domain has to shrink. Fitted are the least squares of what the domains miss, with ``DAMPING``
+    times the squared change of the rates. Stops when all domains are within ``tolerance`` of the
+    total, or at the best fit, if no rates can meet the targets. The gap is that of the worst
+    domain, as a share of the total.
+
+    This is projected gradient descent that keeps the sum of its steps: all rates start at 1, the
+    sum is taken off and what falls below zero is set to zero. So the driver holds one number per
+    domain, and a document that was dropped too early comes back. Domains overlap, and a step that
+    mends one moves others; the gradient is therefore divided by the matrix of what the domains
+    share among the documents still in use.
     """
     shares = [F.col(f"p{i}") for i in range(len(model.domains))]
     cells = [(i, j) for i in range(len(shares)) for j in range(i + 1)]
 
-    def measured(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def rated(steps: np.ndarray) -> DataFrame:
+        taken = sum((share * F.lit(float(part)) for share, part in zip(shares, steps)), F.lit(0.0))
+        return members.withColumn("rate", F.greatest(F.lit(0.0), 1 - taken))
+
+    def measured(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each domain's expected tokens, and the tokens that each two domains share in rows of positive rate."""
         mass = F.col("tokens") * F.col("texts")
         used = F.when(F.col("rate") > 0, mass).otherwise(0)
         sums = [F.sum(F.col("rate") * mass * share) for share in shares] + [F.sum(used * shares[i] * shares[j]) for i, j in cells]
-        found = np.array([value or 0.0 for value in rows.agg(*sums).first()])
+        found = np.array([value or 0.0 for value in rated(steps).agg(*sums).first()])
         common = np.zeros((len(shares), len(shares)))
         for (i, j), value in zip(cells, found[len(shares):]):
             common[i, j] = common[j, i] = value
         return found[:len(shares)], common
 
-    columns = members.columns
-    rows = members.withColumn("rate", F.lit(1.0))
-    now, common = measured(rows) if shares else (np.zeros(0), np.zeros((0, 0)))
-    size = now
+    steps = np.zeros(len(shares))
+    now, common = measured(steps) if shares else (steps, np.zeros((0, 0)))
     wanted = np.array([max(0.0, targets.get(name, 0.0)) for name in model.domains])
-    total = max((mass / share for mass, share in zip(size, wanted) if share > 0), default=0.0)
-    goal = wanted * total
-    steps, best, before = 0, math.inf, math.inf
-    while True:
+    total = max((mass / share for mass, share in zip(now, wanted) if share > 0), default=0.0)
+    goal, damping = wanted * total, DAMPING * now + 1e-12 * total
+    for count in range(MOST_STEPS + 1):
         gap = float(np.abs(now - goal).max(initial=0.0)) / (total or 1.0)
-        best = min(best, gap)
-        if total == 0 or gap <= tolerance:
+        slope = now - goal - damping * steps
+        if gap <= tolerance or np.abs(slope).max(initial=0.0) <= tolerance / 10 * total or count == MOST_STEPS:
             break
-        if steps % STEPS_JUDGED == 0:
-            if best > 0.99 * before:
-                break
-            before = best
-        change = np.linalg.solve(common + np.diag(DAMPING * size + 1e-9 * total), now - goal)
-        step = sum((share * F.lit(float(part)) for share, part in zip(shares, change)), F.lit(0.0))
-        rows = rows.select(*columns, F.greatest(F.lit(0.0), F.col("rate") - step).alias("rate"))
-        steps += 1
-        if steps % STEPS_WRITTEN == 0:
-            rows = written(rows)
-        now, common = measured(rows)
+        steps = steps + np.linalg.solve(common + np.diag(damping), slope)
+        now, common = measured(steps)
     logging.getLogger(__name__).log(logging.INFO if gap <= tolerance else logging.WARNING,
-                                    "Domains are within %.2g of the total from their targets after %d steps", gap, steps)
-    return written(rows), gap
+                                    "Domains are within %.2g of the total from their targets after %d steps", gap, count)
+    return written(rated(steps)), gap
 
 
 def use_rates(documents: DataFrame, model: DomainModel, targets: Mapping[str, float], text: str = "text") -> DataFrame:

@@ -149,7 +149,7 @@ def test_empty_tables(spark):
 
 def test_unwanted_domains_take_few_steps(spark, caplog):
     rng = random.Random(8)
-    # Made-up memberships in eight domains: mostly one, a little of all others; half of them are unwanted.
+    # Made-up memberships in eight domains: mostly one, a little of all others, so that no rates leave the unwanted half without any tokens.
     rows = []
     for key in range(3000):
         odds = [rng.random() * 0.02 for _ in range(8)]
@@ -159,6 +159,6 @@ def test_unwanted_domains_take_few_steps(spark, caplog):
     model = mixing.DomainModel(list("abcdefgh"), members, [0.0] * 8)
     targets = {"a": 0.4, "b": 0.3, "c": 0.2, "d": 0.1}
     with caplog.at_level("INFO", logger="salesmart.llm.mixing"):
-        rates, gap = mixing.fit_rates(members, model, targets, tolerance=0.02)
-    assert gap <= 0.02 and rates.where("rate < 0").count() == 0
-    assert int(re.search(r"after (\d+) steps", caplog.text)[1]) <= 30
+        rates, gap = mixing.fit_rates(members, model, targets)
+    assert gap <= 0.005 and rates.where("rate < 0").count() == 0
+    assert int(re.search(r"after (\d+) steps", caplog.text)[1]) <= 20
