@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import text_key
+from salesmart.functions import normalize_return_status, text_key
 from salesmart.jobs import clean
 from salesmart.jobs import reference_sql as ref
 from salesmart.jobs.clean import product_dimension
 from salesmart.jobs.inputs import MartInputs
 from salesmart.operators import kpis
+from salesmart.operators.hotspots import concentrated_groups
 from salesmart.operators.joins import materialize
+from salesmart.plans.cleaning import clean_sales_columns
 
 
 def top_products_by_revenue_per_year(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -128,6 +130,27 @@ def return_rate_by_country_year(spark: SparkSession, base_dir: str) -> DataFrame
     return agg.withColumn("return_rate", kpis.ratio(F.col("returned"), F.col("lines")))
 
 
+#: What may set groups of returned lines apart.
+RETURN_FACTORS = ("Country", "Customer_Type", "Payment_Method", "Agent", "Brand", "Category")
+
+
+def return_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sales line with its ``RETURN_FACTORS``, and whether it was ``returned``.
+
+    "Not returned" and "No return" count as not returned here. Lines of unknown products have no brand and category.
+    """
+    m = MartInputs(spark, base_dir)
+    status = normalize_return_status("Return_Status", negations=("not", "no"))
+    sales = clean_sales_columns(m.raw_sales.withColumn("returned", status == "Returned"), keep=("returned",))
+    products = product_dimension(spark, base_dir, publish=False).select(text_key("Product_ID").alias("_key"), "Brand", "Category")
+    return sales.withColumn("_key", text_key("Product_ID")).join(products, "_key", "left").select(*RETURN_FACTORS, "returned")
+
+
+def return_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 combinations of up to three factors with most returned lines above the overall rate."""
+    return concentrated_groups(return_factors(spark, base_dir), RETURN_FACTORS, F.col("returned"))
+
+
 def shipping_cost_by_country_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipping cost totals and averages per destination country and month."""
     s = MartInputs(spark, base_dir).dated_sales
