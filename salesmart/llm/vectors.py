@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,12 @@ from salesmart.llm.groups import components, paired_blocks, roots, whole_groups,
 
 #: Rows of one cell that are compared in one piece.
 BLOCK_ROWS = 2_000
+#: Vectors whose cells are sought in one go.
+FILED_AT_ONCE = 1_000
+#: Codewords of a half at most, and the bits that number the cells of an index with as many.
+MOST_CODEWORDS, CELL_BITS = 2_048, 22
+#: Vectors are indexed for so many lengths at most.
+MOST_LENGTHS = 200
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,14 @@ class MultiIndex:
         return (np.take_along_axis(orders[0], i[nearest], axis=1) * len(self.books[1])
                 + np.take_along_axis(orders[1], j[nearest], axis=1)).astype(np.int32)
 
+    def place(self, vector: np.ndarray, cell: int) -> int:
+        """How many cells a vector visits until it comes to this one."""
+        halves = np.split(vector[None], [self.books[0].shape[1]], axis=1)
+        first, second = (_distances(half, book)[0] for half, book in zip(halves, self.books))
+        row, column = divmod(int(cell), len(second))
+        nearer = np.searchsorted(np.sort(second), first[row] + second[column] - first)
+        return int(nearer.sum()) + 1
+
 
 def _distances(vectors: np.ndarray, book: np.ndarray) -> np.ndarray:
     return (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ book.T + (book**2).sum(axis=1)
@@ -65,7 +80,7 @@ def fit_index(sample: np.ndarray, rows: int, similarity: float, recall: float, s
     The visits are counted on partners drawn at exactly the least similarity, the hardest case.
     """
     rng = np.random.default_rng(seed)
-    size = int(np.clip(np.sqrt(rows / 30), 1, min(256, len(sample))))
+    size = int(np.clip(np.sqrt(rows / 30), 1, min(MOST_CODEWORDS, max(len(sample) // 4, 1))))
     middle = sample.shape[1] // 2
     index = MultiIndex((_codebook(sample[:, :middle], size, rng), _codebook(sample[:, middle:], size, rng)), 1)
     queries = sample[:1_000]
@@ -73,16 +88,15 @@ def fit_index(sample: np.ndarray, rows: int, similarity: float, recall: float, s
     noise -= (noise * queries).sum(axis=1, keepdims=True) * queries
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
     partners = similarity * queries + np.sqrt(1 - similarity**2) * noise
-    order = index.cells(queries, size * size)
-    place = (order == index.cells(partners, 1)).argmax(axis=1)
-    return MultiIndex(index.books, int(np.quantile(place, recall, method="higher")) + 1)
+    visits = [index.place(*pair) for pair in zip(queries, index.cells(partners, 1)[:, 0])]
+    return MultiIndex(index.books, int(np.quantile(visits, recall, method="higher")))
 
 
-def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
+def _vectors(values: list[bytes], kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(values), kind).reshape(len(values), -1)
 
 
-def _unit_vectors(rows: DataFrame, size: int) -> DataFrame:
+def _unit_vectors(rows: DataFrame) -> DataFrame:
     """``vector``: the embedding as a unit vector in bytes, or null where it can't be compared."""
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +104,7 @@ def _unit_vectors(rows: DataFrame, size: int) -> DataFrame:
             for values in batch["embedding"]:
                 vector = np.array(values.as_py() or [], np.float64)  # null components become NaN
                 scale = np.abs(vector).max(initial=0)
-                good = len(vector) == size and np.isfinite(vector).all() and scale > 0
+                good = np.isfinite(vector).all() and scale > 0
                 vector = vector / scale if good else vector
                 out.append((vector / np.linalg.norm(vector)).tobytes() if good else None)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(out, pa.binary())], ["id", "vector"])
@@ -105,26 +119,26 @@ def _link_cells(similarity: float):
         for table, bounds in whole_groups(batches, ["cell", "low", "high"]):
             row, home, cell, part, weight = (table[n].to_numpy() for n in ("row", "home", "cell", "part", "copies"))
             low, high = table["low"].to_numpy(), table["high"].to_numpy()
-            vectors, visited = _vectors(table["vector"]), table["visited"]
-            visited = np.frombuffer(b"".join(visited.to_pylist()), np.int32).reshape(len(table), -1)
+            all_vectors, all_visited = table["vector"].to_pylist(), table["visited"].to_pylist()
             left, right = [np.zeros(0, int)], [np.zeros(0, int)]
 
             def compare(a: np.ndarray, b: np.ndarray, same: bool = False) -> None:
                 """Links of residents ``b`` with ``a``; ``same``: each pair of one set once."""
                 if not len(a) or not len(b):
                     return
-                i, j = np.nonzero(vectors[a] @ vectors[b].T >= similarity)
+                i, j = np.nonzero(vectors[a - begin] @ vectors[b - begin].T >= similarity)
                 i, j = (i[i < j], j[i < j]) if same else (i, j)
                 i, j = a[i], b[j]
                 # A visitor whose own cell the resident visits as well meets it there, too.
                 once = (home[i] == home[j]) | (home[i] > home[j])
                 rest = np.flatnonzero(~once)
-                once[rest] = (visited[j[rest]] != home[i[rest]][:, None]).all(axis=1)
+                once[rest] = (visited[j[rest] - begin] != home[i[rest]][:, None]).all(axis=1)
                 left.append(i[once])
                 right.append(j[once])
 
             for begin, end in zip(bounds[:-1], bounds[1:]):
                 here = np.arange(begin, end)
+                vectors, visited = _vectors(all_vectors[begin:end]), _vectors(all_visited[begin:end], np.int32)
                 resident = home[here] == cell[here]
                 own, guests = here[resident], here[~resident]
                 if low[begin] == high[begin]:
@@ -150,33 +164,41 @@ def link_vectors(embeddings: DataFrame, id_column: str = "vec_id", vector: str =
 
     Two vectors are linked if their cosine is at least ``similarity``. ``component_id`` is the
     smallest id that links reach; a vector is kept if that is its own. Vectors that are null,
-    zero, hold null or non-finite components or have another length than most link with
-    nothing. Equal vectors are compared once and counted as often as they occur. The codebooks
-    are fitted on at most ``sample`` vectors; all vectors are indexed and all are queries.
+    empty, zero or hold null or non-finite components link with nothing, others only with vectors
+    of their length. Equal vectors are compared once and counted as often as they occur. Each
+    length has its own index, with codebooks fitted on at most ``sample`` vectors; all vectors are
+    indexed and all are queries. Lengths of few vectors are a single cell.
     """
     given = embeddings.select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("embedding"))
-    sizes = given.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count()
-    size = sizes.orderBy(F.desc("count"), "n").first()
-    rows = written(_unit_vectors(given, size["n"] if size else 0))
+    rows = written(_unit_vectors(given))
     # ``row`` names a distinct vector; the tables hold each of them once, with its number of copies.
     distinct = written(rows.where("vector is not null").groupBy("vector")
                        .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
                        .withColumn("row", F.monotonically_increasing_id()))
-    count = distinct.count()
-    if count:
-        chosen = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toArrow()
-        index = fit_index(_vectors(chosen["vector"]), count, similarity, recall)
-    else:
-        index = MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))), 1)
+    width = F.octet_length("vector")
+    lengths = distinct.groupBy(width.alias("width")).count().orderBy(F.desc("count"), "width").limit(MOST_LENGTHS).collect()
+    indexes: dict[int, tuple[int, MultiIndex]] = {}
+    for number, length in enumerate(lengths):
+        if number == 0 or length["count"] > BLOCK_ROWS:
+            chosen = distinct.select("vector").where(width == length["width"]).orderBy(F.xxhash64("vector")).limit(sample).toArrow()
+            index = fit_index(_vectors(chosen["vector"].to_pylist()), length["count"], similarity, recall)
+            indexes[length["width"]] = number << CELL_BITS, index
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                cells = index.cells(_vectors(batch["vector"]), index.visits)
-                yield pa.RecordBatch.from_arrays([
-                    batch["row"], batch["vector"], batch["copies"], pa.array(cells[:, 0]),
-                    pa.array([line.tobytes() for line in cells], pa.binary()), pa.array(list(cells), pa.list_(pa.int32())),
-                ], ["row", "vector", "copies", "home", "visited", "cells"])
+            widths = pc.binary_length(batch["vector"]).to_numpy()
+            for width in np.unique(widths):
+                same = batch.filter(pa.array(widths == width))
+                for begin in range(0, len(same), FILED_AT_ONCE):
+                    part = same.slice(begin, FILED_AT_ONCE)
+                    cells = np.full((len(part), 1), -width, np.int32)
+                    if width in indexes:
+                        first, index = indexes[width]
+                        cells = first + index.cells(_vectors(part["vector"].to_pylist()), index.visits)
+                    yield pa.RecordBatch.from_arrays([
+                        part["row"], part["vector"], part["copies"], pa.array(cells[:, 0]),
+                        pa.array([line.tobytes() for line in cells], pa.binary()), pa.array(list(cells), pa.list_(pa.int32())),
+                    ], ["row", "vector", "copies", "home", "visited", "cells"])
 
     visits = (distinct.select("row", "vector", "copies")
               .mapInArrow(filed, "row long, vector binary, copies long, home int, visited binary, cells array<int>")

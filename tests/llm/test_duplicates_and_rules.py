@@ -92,6 +92,19 @@ def test_vectors_match_all_pairs(spark, monkeypatch, block_rows):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
+@pytest.mark.parametrize("block_rows", [5, 2_000])
+def test_vectors_link_within_their_length(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", block_rows)
+    rng = np.random.default_rng(4)
+    values = [rng.normal(size=size) for size, count in ((16, 30), (8, 12), (3, 6), (1, 2)) for _ in range(count)]
+    values += [value + 0.01 * rng.normal(size=len(value)) for value in values[::3]] + [values[40], values[45] * 2]
+    found = vectors.link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>"), recall=1.0)
+    found = {row.vec_id: (row.n_links, row.component_id) for row in found.collect()}
+    near = np.array([[len(a) == len(b) and a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.95 for b in values] for a in values])
+    root = groups.roots(len(values), *np.nonzero(near))
+    assert [found[i] for i in range(len(values))] == list(zip(near.sum(axis=1) - 1, root))
+
+
 def plain_removal(texts: list[bytes], length: int) -> list[tuple[str, int]]:
     seen = collections.Counter(text[i:i + length] for text in texts for i in range(len(text) - length + 1))
     out = []
