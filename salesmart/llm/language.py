@@ -107,12 +107,16 @@ def fit_languages(documents: DataFrame, language: str = "lang", id_column: str =
                   sample: int = 1_000) -> LanguageModel:
     """Train on at most ``sample`` documents of each language, chosen pseudo-randomly by id.
 
-    Rows with a null id or language are left out; of a repeated id one row is used. Needs at
-    least one labelled text that is not empty.
+    Rows with a null id or language are left out; of a repeated id one row is used. Without any
+    labelled text the model knows no language.
     """
     rank = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = (documents.select(F.col(id_column).alias("id"), F.col(language).alias("language"))
-              .dropna().withColumn("place", F.row_number().over(rank)).where(F.col("place") <= sample)
+    labelled = documents.select(F.col(id_column).alias("id"), F.col(language).alias("language")).dropna()
+    # Of a frequent language only rows of low hashes, about twice as many as needed, are ranked.
+    share = labelled.groupBy("language").agg((2.0 * sample / F.count(F.lit(1))).alias("share"))
+    chosen = (labelled.join(F.broadcast(share), "language")
+              .where(F.shiftrightunsigned(F.xxhash64("id"), 11) < F.col("share") * float(1 << 53))
+              .withColumn("place", F.row_number().over(rank)).where(F.col("place") <= sample)
               .groupBy("id").agg(F.min("language").alias("language")))
     rows = (documents.select(F.col(id_column).alias("id"), F.lower(text).alias("text"))
             .join(F.broadcast(chosen), "id").dropDuplicates(["id"]).select("language", "text"))
@@ -135,7 +139,7 @@ def fit_languages(documents: DataFrame, language: str = "lang", id_column: str =
     found = (rows.mapInArrow(count, "language string, gram long, n long")
              .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
     if found.empty:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((0, 1, 1), np.float32))
     languages = sorted(found["language"].unique())
     numbers = found["language"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     return build_model(languages, numbers, found["gram"].to_numpy(np.uint32), found["n"].to_numpy(float))
@@ -145,7 +149,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
                       output: str = "lang_pred", score: str = "score") -> DataFrame:
     """Add the language of every whole text and its probability.
 
-    A text that is null or has no letter gets ``und`` and probability 0. Columns already named
+    A text that is null or has no letter gets ``und`` and probability 0, as does every text if the
+    model knows no language. Columns already named
     like the two added ones are replaced; repeated rows stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -157,8 +162,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
         model = shared.value
         names = pa.array([*model.languages, UNDETERMINED])
         for batch in batches:
-            lettered = np.array([any(map(str.isalpha, value or "")) for value in batch[lowered].to_pylist()], bool)
-            best, chance = model.predict(text_bytes(batch[lowered]))
+            lettered = np.array([bool(model.languages) and any(map(str.isalpha, value or "")) for value in batch[lowered].to_pylist()], bool)
+            best, chance = model.predict(text_bytes(batch[lowered])) if model.languages else np.zeros((2, len(batch)), int)
             best = np.where(lettered, best, len(model.languages))
             columns = [*batch.columns[:-1], names.take(pa.array(best)), pa.array(np.where(lettered, chance, 0.0))]
             yield pa.RecordBatch.from_arrays(columns, schema.names)

@@ -140,8 +140,10 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = quality.fit_quality(empty, empty, "label")
     assert quality.score_quality(empty, model).count() == 0
-    with pytest.raises(ValueError):
-        language.fit_languages(empty)
+    model = language.fit_languages(empty)
+    assert language.identify_language(empty, model).count() == 0
+    unlabelled = spark.createDataFrame([(1, "some words", None, None, None), (2, None, None, None, None)], SCHEMA)
+    assert {(row.lang_pred, row.score) for row in language.identify_language(unlabelled, model).select("lang_pred", F.col("score").cast("double")).collect()} == {("und", 0.0)}
     tree, words = suffix_tree.fit_tree(empty)
     assert suffix_tree.score_texts(empty, tree, words).count() == 0
     assert mixing.mix(empty, mixing.fit_domains(empty, empty, domain="lang"), {"aa": 1.0}).count() == 0
