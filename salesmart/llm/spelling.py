@@ -80,6 +80,8 @@ def near_words(words: DataFrame) -> DataFrame:
     found = words.select("word", "n").mapInArrow(pairs, "before long, after long, gap boolean, single boolean, word string, n long")
     gaps = found.where("gap").select("before", "after", "single", "word", "n")
     others = found.select("before", "after", "gap", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    # Spark takes the pairs for as small as the words and would send them all to every executor.
+    others = others.hint("merge")
     # Node numbers may coincide by chance, so the two words themselves are compared as well.
     alike = (gaps.join(others, ["before", "after"]).where("(gap OR single) AND word <> near")
              .where(F.levenshtein("word", "near", 1) == 1))

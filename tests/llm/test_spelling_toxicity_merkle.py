@@ -44,6 +44,14 @@ def test_variants_equal_all_pairs(spark):
         assert tuple(row) == (word, forms[word], root, counts[word], len(near[word]), counts.get(forms[word])), word
 
 
+def test_node_pairs_are_never_broadcast(spark, tmp_path):
+    # Stored words look small to Spark, but each has as many pairs as letters, twice.
+    spark.createDataFrame([("brake", 9), ("brakes", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert sorted(near.collect()) == [("brake", "brakes", 3), ("brakes", "brake", 9)]
+
+
 def test_words_of_texts(spark):
     texts = [("Größe größe, GRÖßE-größe x2größe",), (None,), ("",), ("abcd abcd abcd Hello hello hello1hell÷",)]
     found = spelling.count_words(spark.createDataFrame(texts, "text string"))
