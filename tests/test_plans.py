@@ -39,6 +39,12 @@ def test_review_scores_filled_with_type_mean(spark):
     assert got == {"O1": 4.0, "O2": 5.0, "O3": 4.5, "O4": None, "O5": None, "O6": 3.0, "O7": None, "O8": 4.5}
 
 
+def test_sales_lines_stay_where_they_are_for_their_mean(spark):
+    raw = sales_rows(spark, [("O1", "P1", "2021-01-01", "A", "1", "4"), ("O2", "P1", "2021-01-01", "A", "1", None)])
+    plan = cleaning.clean_sales(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_clean_sales_keeps_every_row(spark, tiny_dir):
     raw = spark.read.parquet(f"{tiny_dir}/sales_log.parquet")
     assert cleaning.clean_sales(raw).count() == raw.count()
