@@ -36,14 +36,21 @@ def _weighted(keys: DataFrame, weights: DataFrame, unknown: float) -> DataFrame:
 
 
 def _telling(texts: DataFrame, least: float, prefix: str) -> DataFrame:
-    """One row for each word of a text that a similar text may have as the heaviest common one.
+    """One row for each two words of a text that a similar text may have as the heaviest common ones.
 
-    The lighter words after it would not reach the share ``least`` of the text's weight by themselves.
+    The first word and those from the second on would reach the share ``least`` of the text's weight.
+    ``second`` is empty where ``word`` does so by itself.
     """
     total = lambda words: F.aggregate(words, F.lit(0.0), lambda sum_, word: sum_ - word["order"])
-    rest = lambda words, place: total(F.slice(words, place + 1, F.size(words)))
-    heavy = F.filter("words", lambda word, place: rest(F.col("words"), place) >= F.col("total") * least - ROUNDING)
-    return texts.select(F.explode(heavy).alias("word"), *[F.col(name).alias(prefix + name) for name in ("key", "words", "total")])
+    texts = texts.withColumn("rest", F.transform("words", lambda _, place: total(F.slice("words", place + 1, F.size("words")))))
+
+    def pairs(word: Column, place: Column) -> Column:
+        enough = lambda next_: F.coalesce(F.get("rest", next_), F.lit(0.0)) - word["order"] >= F.col("total") * least - ROUNDING
+        return F.transform(F.filter(F.sequence(place + 1, F.size("words")), enough), lambda next_: F.struct(
+            word["word"].alias("word"), F.coalesce(F.get("words", next_)["word"], F.lit("")).alias("second")))
+
+    return texts.select(F.inline(F.flatten(F.transform("words", pairs))),
+                        *[F.col(name).alias(prefix + name) for name in ("key", "words", "total")])
 
 
 def match_by_words(left: DataFrame, right: DataFrame, left_id: str, right_id: str, left_text: str, right_text: str,
@@ -54,9 +61,9 @@ def match_by_words(left: DataFrame, right: DataFrame, left_id: str, right_id: st
     least ``least`` (above 0). A word found in k of the P rows of ``right`` weighs ln(1 + P / (1 + k)), so
     rare words count more. Texts without words match nothing.
 
-    Texts with the same words are compared once. Two similar texts must share one of each other's
-    heaviest words, so only texts with such a word in common meet: frequent words bring nobody together
-    unless a text has little else.
+    Texts with the same words are compared once. Two similar texts must share two of each other's
+    heavier words, or one that weighs enough alone, so only texts with such words in common meet: a
+    frequent word brings nobody together by itself unless a text has little else.
     """
     if not 0 < least <= 1:
         raise ValueError("the least similarity must be above 0 and at most 1")
@@ -73,8 +80,9 @@ def match_by_words(left: DataFrame, right: DataFrame, left_id: str, right_id: st
     common = F.array_intersect("l_words", "r_words")
     shared = F.aggregate("common", F.lit(0.0), lambda sum_, word: sum_ - word["order"])
     similar_size = (F.col("l_total") >= F.col("r_total") * least - ROUNDING) & (F.col("r_total") >= F.col("l_total") * least - ROUNDING)
-    # Texts that share several heavy words meet several times; the heaviest one counts.
-    pairs = (one.join(other, "word").where(similar_size).withColumn("common", common).where(F.col("common")[0] == F.col("word"))
+    # Texts that share several heavy words meet several times; the two heaviest ones count.
+    heaviest = (F.get("common", F.lit(0))["word"] == F.col("word")) & (F.coalesce(F.get("common", F.lit(1))["word"], F.lit("")) == F.col("second"))
+    pairs = (one.join(other, ["word", "second"]).where(similar_size).withColumn("common", common).where(heaviest)
              .withColumn("shared", shared)
              .select("l_key", "r_key", (F.col("shared") / (F.col("l_total") + F.col("r_total") - F.col("shared"))).alias("similarity"))
              .where(F.col("similarity") >= least - ROUNDING))

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from salesmart.jobs import matching
-from salesmart.operators.similarity import close_spellings, match_by_words
+from salesmart.operators.similarity import _telling, _weighted, close_spellings, match_by_words
 from tests.compare import assert_same_rows, run_reference_sql
 
 
@@ -45,6 +45,13 @@ def test_listing_join_compares_no_cross_product(spark, tiny_dir):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_one_common_word_of_several_brings_no_texts_together(spark):
+    weights = spark.createDataFrame([("common", 2.0)], "word string, weight double")
+    texts = [spark.createDataFrame([(f"common {side}{i} {side}x{i}",) for i in range(20)], "key string") for side in "lr"]
+    left, right = (_telling(_weighted(keys, weights, 1.0), 0.55, prefix) for keys, prefix in zip(texts, ("l_", "r_")))
+    assert left.join(right, [name for name in left.columns if name in right.columns]).count() == 0
+
+
 def test_case_punctuation_and_order_do_not_matter(spark):
     left = spark.createDataFrame([(1, "KN94 – Coilover-set, SET"), (2, None), (3, "...")], "a int, x string")
     right = spark.createDataFrame([(1, "coilover set (kn94)"), (2, "Größe ٣"), (3, None), (4, "")], "b int, y string")
