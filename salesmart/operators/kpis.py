@@ -211,10 +211,14 @@ def selected_period_report(fact: DataFrame, selected: Callable[[Column], Column]
     ``selected`` tells of a date whether it is chosen (by years, quarters, ranges ...). The
     ``_ly`` measures cover the same days a year earlier, chosen or not; 28 February stands in for
     29 February, once. ``level`` is 0 for groups and 1 for the total, which is computed from rows.
+    The fact's lines of both periods are stored first, as each period and basis reads them.
     """
     next_year = F.add_months("Date", 12)
     following = F.filter(F.array(next_year, F.date_add(next_year, 1)), lambda day: F.add_months(day, -12) == F.col("Date"))
     periods = {"now": selected(F.col("Date")), "before": F.exists(following, selected)}
+    read = {"Date", "Order_ID", "Units_Sold", "Sale_Price", "Cost_Price", "Applied_Discount", "total_cost", "revenue",
+            "Discount_revenue", group, image, list_revenue}
+    fact = materialize(fact.where(periods["now"] | periods["before"]).select(*sorted(read)))
 
     def totals(basis: str, period: str) -> DataFrame:
         rows = add_kpi_inputs(fact.where(periods[period]), list_revenue=list_revenue, **REVENUE_BASES[basis])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from salesmart.jobs import approx, clean, kpis, planning, sales_fact
+from salesmart.jobs import approx, clean, kpis, planning, reports, sales_fact
 from salesmart.jobs.inputs import MartInputs
 from salesmart.sources import raw, store
 from salesmart.streaming import jobs as streams
@@ -54,6 +54,14 @@ def test_stored_years_have_plain_dashes(spark, folder):
     assert found == {"P1": "1999-02", "P2": "Universal", "P3": "2024 - Present"}
 
 
+def reads_sales(df) -> bool:
+    return any("sales_log" in name for name in df.inputFiles())
+
+
+def test_dashboard_builds_the_fact_once(spark, folder):
+    assert not reads_sales(kpis.dashboard_for_selected_period(spark, folder))
+
+
 def test_sorted_fact_puts_null_orders_first(spark, folder):
     found = [(str(r.Date), r.Order_ID) for r in sales_fact.sorted_sales_fact(spark, folder).collect()]
     assert found == [("2023-01-05", "O2"), ("2023-02-28", "O1"), ("2024-02-29", None), ("2024-02-29", "O3"), ("2024-05-01", "O4")]
