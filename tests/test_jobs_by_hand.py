@@ -62,6 +62,14 @@ def test_dashboard_builds_the_fact_once(spark, folder):
     assert not reads_sales(kpis.dashboard_for_selected_period(spark, folder))
 
 
+def test_export_builds_the_fact_once(spark, folder, monkeypatch):
+    found, export = {}, sales_fact.export_dataset
+    monkeypatch.setattr(sales_fact, "export_dataset",
+                        lambda df, path, fmt, **how: (found.update({fmt: reads_sales(df)}), export(df, path, fmt, **how)))
+    sales_fact.export_sales_fact(spark, folder)
+    assert found == {"parquet": True, "csv": False}
+
+
 def test_sorted_fact_puts_null_orders_first(spark, folder):
     found = [(str(r.Date), r.Order_ID) for r in sales_fact.sorted_sales_fact(spark, folder).collect()]
     assert found == [("2023-01-05", "O2"), ("2023-02-28", "O1"), ("2024-02-29", None), ("2024-02-29", "O3"), ("2024-05-01", "O4")]
