@@ -62,6 +62,10 @@ def test_dashboard_builds_the_fact_once(spark, folder):
     assert not reads_sales(kpis.dashboard_for_selected_period(spark, folder))
 
 
+def test_revenue_shares_build_the_fact_once(spark, folder):
+    assert not reads_sales(reports.category_revenue_share_by_year(spark, folder))
+
+
 def test_export_builds_the_fact_once(spark, folder, monkeypatch):
     found, export = {}, sales_fact.export_dataset
     monkeypatch.setattr(sales_fact, "export_dataset",
