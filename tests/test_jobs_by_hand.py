@@ -78,6 +78,11 @@ def test_profile_leaves_sales_lines_where_they_are(spark, folder):
     assert "hashpartitioning" not in clean.sales_quality_profile(spark, folder)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_agents_lines_stay_where_they_are_for_their_mean(spark, folder):
+    plan = reports.agent_activity_by_year(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_type_key" not in plan
+
+
 def test_sorted_fact_puts_null_orders_first(spark, folder):
     found = [(str(r.Date), r.Order_ID) for r in sales_fact.sorted_sales_fact(spark, folder).collect()]
     assert found == [("2023-01-05", "O2"), ("2023-02-28", "O1"), ("2024-02-29", None), ("2024-02-29", "O3"), ("2024-05-01", "O4")]
