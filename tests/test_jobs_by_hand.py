@@ -83,6 +83,24 @@ def test_agents_lines_stay_where_they_are_for_their_mean(spark, folder):
     assert "hashpartitioning(_type_key" not in plan
 
 
+def published_plans(monkeypatch, module) -> dict[str, str]:
+    """The plans of the tables that jobs of the module publish, by name."""
+    plans, publish = {}, module.replace_table
+
+    def noted(df, root, name, *rest, **how):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return publish(df, root, name, *rest, **how)
+
+    monkeypatch.setattr(module, "replace_table", noted)
+    return plans
+
+
+def test_rebuild_leaves_sales_lines_where_they_are(spark, folder, monkeypatch):
+    plans = published_plans(monkeypatch, sales_fact)
+    sales_fact.rebuild_sales_mart(spark, folder)
+    assert "hashpartitioning" not in plans["clean_sales"]
+
+
 def test_sorted_fact_puts_null_orders_first(spark, folder):
     found = [(str(r.Date), r.Order_ID) for r in sales_fact.sorted_sales_fact(spark, folder).collect()]
     assert found == [("2023-01-05", "O2"), ("2023-02-28", "O1"), ("2024-02-29", None), ("2024-02-29", "O3"), ("2024-05-01", "O4")]
