@@ -101,6 +101,12 @@ def test_rebuild_leaves_sales_lines_where_they_are(spark, folder, monkeypatch):
     assert "hashpartitioning" not in plans["clean_sales"]
 
 
+def test_quarantine_leaves_sales_lines_where_they_are(spark, folder, monkeypatch):
+    plans = published_plans(monkeypatch, clean)
+    clean.quarantine_unparseable_sales(spark, folder)
+    assert "hashpartitioning" not in plans["clean_sales"]
+
+
 def test_sorted_fact_puts_null_orders_first(spark, folder):
     found = [(str(r.Date), r.Order_ID) for r in sales_fact.sorted_sales_fact(spark, folder).collect()]
     assert found == [("2023-01-05", "O2"), ("2023-02-28", "O1"), ("2024-02-29", None), ("2024-02-29", "O3"), ("2024-05-01", "O4")]
