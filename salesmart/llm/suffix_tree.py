@@ -28,8 +28,9 @@ from salesmart.llm.texts import RangeHashes, blocks, joined, text_bytes, word_ra
 
 #: Stands for the end of a text, which also precedes it.
 _END_HASH = np.uint64(1)
-#: Sequences counted in one go before they are handed to Spark.
-_COUNTED_AT_ONCE = 1 << 22
+#: Sequences counted in one go before they are handed to Spark, which adds up the counts. Sorting
+#: them takes about 100 bytes each, in every task.
+_COUNTED_AT_ONCE = 1 << 20
 #: Tasks hold at most so many rows of the tree's table.
 LOCAL_ROWS = 1 << 21
 #: 64-bit words of a filter.
@@ -117,43 +118,48 @@ class SuffixTree:
         return (count + 1.0) / (self.tokens + self.vocabulary + 1.0)
 
 
+def run_counts(batches: Iterator[pa.RecordBatch], length: int, shorter: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """(``context``, ``word``, ``n``) of the runs of ``length`` words in these texts; a run may come more than once.
+
+    A task holds a bounded number of runs, however many its texts have.
+    """
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def summed() -> pa.RecordBatch:
+        contexts, words = map(np.concatenate, zip(*held))
+        held.clear()
+        _, first, counts = np.unique(_followed(contexts, words), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(contexts[first].view(np.int64)), pa.array(words[first].view(np.int64)),
+                                           pa.array(counts)], ["context", "word", "n"])
+
+    for batch in batches:
+        values = text_bytes(batch["text"])
+        for first, end in blocks(values):
+            hashes, marks = _tokens(values[first:end])
+            contexts, places = sequences(hashes, marks, length)
+            if length > 1:
+                good = _passes(shorter, contexts)
+                contexts, places = contexts[good], places[good]
+                last = np.zeros(len(places), np.uint64)
+                for back in range(length - 2, -1, -1):
+                    last = _followed(last, hashes[places - back])
+                good = _passes(shorter, last)
+                contexts, places = contexts[good], places[good]
+            held.append((contexts, hashes[places]))
+            if sum(len(contexts) for contexts, _ in held) >= _COUNTED_AT_ONCE:
+                yield summed()
+    if held:
+        yield summed()
+
+
 def _counted(texts: DataFrame, length: int, shorter: np.ndarray | None) -> DataFrame:
     """(``context``, ``word``, ``n``) of all runs of ``length`` words, summed over the corpus.
 
     Runs whose first or last ``length`` - 1 words don't pass the filter ``shorter`` are left out.
     """
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def summed() -> pa.RecordBatch:
-            contexts, words = map(np.concatenate, zip(*held))
-            held.clear()
-            _, first, counts = np.unique(_followed(contexts, words), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(contexts[first].view(np.int64)), pa.array(words[first].view(np.int64)),
-                                               pa.array(counts)], ["context", "word", "n"])
-
-        for batch in batches:
-            values = text_bytes(batch["text"])
-            for first, end in blocks(values):
-                hashes, marks = _tokens(values[first:end])
-                contexts, places = sequences(hashes, marks, length)
-                if length > 1:
-                    good = _passes(shared.value, contexts)
-                    contexts, places = contexts[good], places[good]
-                    last = np.zeros(len(places), np.uint64)
-                    for back in range(length - 2, -1, -1):
-                        last = _followed(last, hashes[places - back])
-                    good = _passes(shared.value, last)
-                    contexts, places = contexts[good], places[good]
-                held.append((contexts, hashes[places]))
-                if sum(len(contexts) for contexts, _ in held) >= _COUNTED_AT_ONCE:
-                    yield summed()
-        if held:
-            yield summed()
-
-    return texts.mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(lambda batches: run_counts(batches, length, shared.value), "context long, word long, n long")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def _level(found: DataFrame, below: DataFrame, divergence: float, discount: float = 0.75) -> tuple[DataFrame, DataFrame]:

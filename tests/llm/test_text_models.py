@@ -6,8 +6,11 @@ import collections
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +101,20 @@ def test_contexts_do_not_depend_on_the_size_of_the_corpus(spark):
     assert row.score > row.base_score + 20
 
 
+def test_counting_memory_does_not_grow_with_the_texts_of_a_task():
+    """Every word is different, so that nothing is saved by adding up counts."""
+    batches = (pa.RecordBatch.from_pydict({"text": [" ".join(map(str, range(start, start + 250_000)))]})
+               for start in range(0, 5_000_000, 250_000))
+    tracemalloc.start()
+    try:
+        counted = sum(pa.compute.sum(batch["n"]).as_py() for batch in suffix_tree.run_counts(batches, 1, None))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 5_000_000 + 20
+    assert peak < 200 << 20
+
+
 def test_scores_are_alike_whatever_tasks_hold(spark, rows, monkeypatch):
     documents = rows.select("doc_id", "text")
     found = []
