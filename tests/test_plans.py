@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import kpis
-from salesmart.operators.dedup import dedup_exact
+from salesmart.operators.dedup import dedup_exact, possibly_repeated
 from salesmart.plans import cleaning, fact
 from salesmart.sources.raw import DISCOUNT_COLUMNS, INVENTORY_COLUMNS, SALES_COLUMNS
 
@@ -57,6 +57,16 @@ def test_exact_dedup_keeps_spacing_variants(spark):
     assert dedup_exact(df).count() == 2
 
 
+def test_repeated_rows_are_found_without_grouping_the_unique_ones(spark):
+    unique = [(f"u{i}", None if i % 2 else "x", i) for i in range(2000)]
+    repeated = [("a", None, 1), ("a", None, 2), (None, None, 3), (None, None, 3), ("b", "", 4), ("b", "", 5), ("b", "", 5)]
+    df = spark.createDataFrame(unique + repeated, "id string, name string, landed int")
+    found = [tuple(row) for row in possibly_repeated(df, ["id", "name"]).collect()]
+    assert sorted(map(str, set(found) - set(unique))) == sorted(map(str, set(repeated)))
+    assert len([row for row in found if row in repeated]) == len(repeated)
+    assert len(found) < len(repeated) + 20
+
+
 def policies(spark, rows):
     schema = ", ".join(f"{c} string" for c in DISCOUNT_COLUMNS)
     full = [(m, c, lo, hi, std, promo, None, appr, None, None) for (m, c, lo, hi, std, promo, appr) in rows]
