@@ -9,8 +9,8 @@ spread as the shorter context has it.
 The tree lies in a distributed table with one row for each word and frequent sequence, keyed by a
 64-bit hash. Its ``score`` is what an occurrence adds to the log-probability of a text: by its last
 word, compared with the shorter context, and as the context of the next word. A text's score is
-thus a plain sum over its sequences. Tasks hold the most frequent rows, a bounded number, and a bit
-filter of all keys; the other sequences of a text are joined with the table.
+thus a plain sum over its sequences. Tasks hold the most frequent rows, a bounded number, and bit
+filters of all keys and of those of the other rows; sequences that may be in these are joined with the table.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ _COUNTED_AT_ONCE = 1 << 20
 LOCAL_ROWS = 1 << 21
 #: 64-bit words of a filter.
 _FILTER_WORDS = 1 << 21
+#: The filter of the rows that tasks don't hold reads the upper half of a key, so that a key which
+#: passes the filter of all rows by chance seldom passes both.
+_UPPER = 32
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,17 +84,18 @@ def sequences(hashes: np.ndarray, marks: np.ndarray, length: int) -> tuple[np.nd
     return context[places], places + length - 1
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A bit for each ``key``; others may share it."""
-    word = F.shiftrightunsigned("key", 6).bitwiseAND(F.lit(_FILTER_WORDS - 1)).alias("word")
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+def _filter(keys: DataFrame, start: int = 0) -> np.ndarray:
+    """A bit for each ``key``, chosen by the key's own bits from ``start`` on; others may share it."""
+    word = F.shiftrightunsigned("key", start + 6).bitwiseAND(F.lit(_FILTER_WORDS - 1)).alias("word")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {start}) & 63 as int))")
     table = keys.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(_FILTER_WORDS, np.uint64)
     bits[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _passes(bits: np.ndarray, keys: np.ndarray, start: int = 0) -> np.ndarray:
+    keys = keys >> np.uint64(start)
     words = bits[(keys >> np.uint64(6)) & np.uint64(_FILTER_WORDS - 1)]
     return (words >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
@@ -101,7 +105,7 @@ class SuffixTree:
     """``contexts``: for each length from one word on, the contexts in the tree (``context``, ``factor``).
 
     ``keys`` (sorted), ``base`` and ``score`` are the most frequent rows of the tree's table, and
-    ``bits`` a filter of all its keys.
+    ``bits`` a filter of all its keys. ``outside`` is a filter of the other rows' keys.
     """
 
     tokens: int
@@ -112,6 +116,7 @@ class SuffixTree:
     base: np.ndarray | None = None
     score: np.ndarray | None = None
     bits: np.ndarray | None = None
+    outside: np.ndarray | None = None
 
     def root(self, count: int | Column) -> float | Column:
         """Add-one probability of a word with this count."""
@@ -239,7 +244,7 @@ def fit_tree(documents: DataFrame, text: str = "text", depth: int = 2, least: in
     keys = local["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     tree.keys, tree.base, tree.score = keys[order], local["base"].to_numpy()[order], local["score"].to_numpy()[order]
-    tree.bits = _filter(table)
+    tree.bits, tree.outside = _filter(table), _filter(table.where(size < lowest), _UPPER)
     _free_shuffles(texts)
     return tree, table
 
@@ -254,11 +259,11 @@ def score_texts(documents: DataFrame, tree: SuffixTree, table: DataFrame, text:
     added = ["n_tokens", "n_known", "base_score", "score"]
     rows = documents.drop(*[name for name in added if name != text]).withColumnRenamed(text, "_text")
     others = [name for name in rows.columns if name != "_text"]
-    shared = documents.sparkSession.sparkContext.broadcast((tree.depth, tree.keys, tree.base, tree.score, tree.bits))
+    shared = documents.sparkSession.sparkContext.broadcast((tree.depth, tree.keys, tree.base, tree.score, tree.bits, tree.outside))
     unknown = float(np.log10(tree.root(0)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depth, known_keys, bases, scores, bits = shared.value
+        depth, known_keys, bases, scores, bits, outside = shared.value
         for batch in batches:
             texts = text_bytes(batch["_text"])
             for first, end in blocks(texts):
@@ -274,8 +279,10 @@ def score_texts(documents: DataFrame, tree: SuffixTree, table: DataFrame, text:
                     maybe = _passes(bits, keys)
                     keys, owners = keys[maybe], owners[maybe]
                     at, held = _find(known_keys, keys)
-                    rest_keys.append(keys[~held])
-                    rest_owners.append(owners[~held])
+                    rest = np.flatnonzero(~held)
+                    rest = rest[_passes(outside, keys[rest], _UPPER)]
+                    rest_keys.append(keys[rest])
+                    rest_owners.append(owners[rest])
                     at, owners = at[held], owners[held]
                     score += total(owners, scores[at])
                     if length == 1:

@@ -125,6 +125,17 @@ def test_scores_are_alike_whatever_tasks_hold(spark, rows, monkeypatch):
     np.testing.assert_allclose(*found)
 
 
+def test_only_rows_that_tasks_do_not_hold_are_looked_up(spark, monkeypatch):
+    """Most words of the scored texts are unknown, and every row of the table fits into the tasks."""
+    words = lambda first: F.concat_ws(" ", F.sequence(F.col("id") * 10_000 + first, F.col("id") * 10_000 + first + 9_999)).alias("text")
+    tree, table = suffix_tree.fit_tree(spark.range(30).select(words(0)))
+    stored = []
+    monkeypatch.setattr(suffix_tree, "written", lambda frame, write=suffix_tree.written: stored.append(write(frame)) or stored[-1])
+    scored = suffix_tree.score_texts(spark.range(30).select(words(200_000)), tree, table)
+    assert scored.agg(F.sum("n_known")).first()[0] == 100_000 + 30
+    assert stored[0].agg(F.sum(F.size("_rest"))).first()[0] == 0
+
+
 def test_rates_meet_targets_and_toxic_rows_go(spark):
     # Made-up stand-ins: "blorf" plays the part of an insult.
     rows = [(i, text + (" blorf" if i % 10 == 1 else ""), lang, None, None) for i, text, lang, _, _ in invented_rows(600)]
