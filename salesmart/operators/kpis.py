@@ -61,19 +61,35 @@ def distinct_orders(key: Column | str = "_order_key") -> Column:
     return (F.count_distinct(key) + F.coalesce(F.max(F.when(key.isNull(), 1).otherwise(0)), F.lit(0))).cast("bigint")
 
 
-def base_measures() -> list[Column]:
-    """Aggregates that every KPI table needs, over rows carrying ``add_kpi_inputs``."""
+def summed_measures() -> list[Column]:
+    """Aggregates that every KPI table needs besides its orders, over rows carrying ``add_kpi_inputs``."""
     return [
         F.sum("_rev").cast(MONEY).alias("revenue"),
         F.sum("_profit").cast(MONEY).alias("profit"),
         F.sum("Units_Sold").cast("bigint").alias("units"),
-        distinct_orders().alias("orders"),
         F.sum("_list").alias("list_revenue"),
         F.min("_contribution").cast(MONEY).alias("min_margin"),
         F.max("_contribution").cast(MONEY).alias("max_margin"),
     ]
 
 
+def base_measures() -> list[Column]:
+    """``summed_measures`` and the distinct orders."""
+    return [*summed_measures(), distinct_orders().alias("orders")]
+
+
+def measures_with_orders(rows: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+    """``measures`` of each group and its distinct ``orders`` (a NULL key counts once); NULL is a group.
+
+    Orders are counted apart from the measures. In one aggregation, Spark would keep all measures for
+    every order. Both read the rows from a stored table, so these are computed once.
+    """
+    rows = materialize(rows)
+    orders = rows.select(*keys, "_order_key").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"))
+    same = [F.col(f"a.{key}").eqNullSafe(F.col(f"o.{key}")) for key in keys]
+    return rows.groupBy(*keys).agg(*measures).alias("a").join(orders.alias("o"), _all(same)).select("a.*", "o.orders")
+
+
 def with_ratios(df: DataFrame) -> DataFrame:
     """AOV, realized price and margin spread from aggregated measures."""
     return df.withColumns({
@@ -134,7 +150,7 @@ def aggregate_kpis(fact: DataFrame, grain: Grain, groups: Sequence[str] = (),
     inputs = add_kpi_inputs(fact)
     keyed = inputs.select(*grain.derive(F.col(date_col)), *groups, "_rev", "_profit", "_list",
                           "_contribution", "_order_key", "Units_Sold")
-    return keyed.groupBy(*grain.keys, *groups).agg(*base_measures())
+    return measures_with_orders(keyed, [*grain.keys, *groups], summed_measures())
 
 
 def period_over_period(agg: DataFrame, grain: Grain, groups: Sequence[str] = (),
